@@ -76,3 +76,34 @@ def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None
 def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", n_buckets: int = 64) -> DataFrame:
     """Add ``out``: the 1-based position of each row in the global order of ``order_cols``."""
     return with_running_sum(df, order_cols, None, out=out, n_buckets=n_buckets)
+
+
+def with_suffix_max(df: DataFrame, position: str, value: str, out: str = "suffix_max",
+                    n_buckets: int = 64) -> DataFrame:
+    """Add ``out``: the largest ``value`` over rows whose ``position`` is at or after this row's.
+
+    ``position`` must be a dense 1-based rank (as made by :func:`with_global_rank`).  Rows are cut
+    into rank ranges; each range's maximum (one small row per range) reaches the driver, and a
+    window inside each range finishes the job.
+    """
+    total = df.count()
+    if total == 0:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    width = max(1, -(-total // n_buckets))
+    work = df.withColumn("_b", F.floor((F.col(position) - 1) / F.lit(width)).cast("int"))
+    maxima = {r["_b"]: r["m"] for r in work.groupBy("_b").agg(F.max(value).alias("m")).collect()}
+    later: dict[int, float | None] = {}
+    running = None
+    for b in sorted(maxima, reverse=True):
+        later[b] = running
+        m = maxima[b]
+        if m is not None:
+            running = m if running is None else max(running, m)
+    after = F.lit(None).cast("double")
+    for b, m in later.items():
+        if m is not None:
+            after = F.when(F.col("_b") == b, F.lit(float(m))).otherwise(after)
+    frame = Window.partitionBy("_b").orderBy(position).rowsBetween(0, Window.unboundedFollowing)
+    inner = F.max(value).over(frame)
+    best = F.when(after.isNull(), inner).otherwise(F.greatest(inner, after))
+    return work.withColumn(out, best).drop("_b")
