@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototriage.functions.decisions import decide
 from phototriage.operators import clustering as cl
 from phototriage.operators import splits
 from phototriage.operators import vectors as vx
-from phototriage.operators.evaluation import log_loss_by, macro_f1_by
 from phototriage.operators.pairs import approx_pairs
 from phototriage.plans.dataset import annotation_pixels, random_image_split
 from phototriage.sources.tables import read_table
@@ -155,21 +153,3 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(per.filter((F.col("n_train") > 0) & (F.col("n_val") > 0)).select(
             F.lit(col).alias("split_col"), "cluster", "n_train", "n_val"))
     return parts[0].unionByName(parts[1])
-
-
-def stand_in_logit() -> F.Column:
-    """A fixed, label-aware stand-in logit used to exercise the scoring jobs without a model."""
-    base = (F.pmod(F.col("photo_id") + F.lit(7) * F.col("box_idx"), F.lit(41)) - F.lit(20)) / F.lit(8.0)
-    return base + (F.lit(2) * F.col("label") - F.lit(1))
-
-
-def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unweighted macro-F1 of the stand-in decisions per cluster-safe split."""
-    data = classifier_dataset(spark, data_dir).withColumn("pred", decide(stand_in_logit()))
-    return macro_f1_by(data, "label", "pred", ["split_dbscan"]).withColumnRenamed("split_dbscan", "split")
-
-
-def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean binary cross-entropy of the stand-in logits per cluster-safe split."""
-    data = classifier_dataset(spark, data_dir).withColumn("z", stand_in_logit())
-    return log_loss_by(data, "label", "z", ["split_dbscan"]).withColumnRenamed("split_dbscan", "split")
