@@ -7,6 +7,7 @@ so a split is the same on every rerun, cluster size and retry.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def exact_split(items: DataFrame, val_fraction: float = 0.1, seed: int = 5,
     single-task window.
     """
     n = items.count()
-    n_val = math.ceil(val_fraction * n - 1e-12)
+    n_val = math.ceil(Fraction(str(val_fraction)) * n)
     drawn = items.withColumn("_u", keyed_uniform(seed, "exact_split", F.col(key)))
     ranked = with_global_rank(drawn, ["_u", key], out="_r")
     return ranked.withColumn("split", F.when(F.col("_r") <= n_val, "val").otherwise("train")).drop("_u", "_r")

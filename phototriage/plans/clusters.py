@@ -153,3 +153,73 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(per.filter((F.col("n_train") > 0) & (F.col("n_val") > 0)).select(
             F.lit(col).alias("split_col"), "cluster", "n_train", "n_val"))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the tests compare
+# each job with its statement.
+
+VECTOR_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT photo_id, model,
+         CASE WHEN vec IS NULL THEN 'null'
+              WHEN len(vec) <> 32 OR list_count(vec) <> len(vec) THEN 'wrong_length'
+              WHEN list_bool_or(list_transform(vec, lambda x: isnan(x) OR isinf(x))) THEN 'not_finite'
+              WHEN list_bool_and(list_transform(vec, lambda x: x = 0)) THEN 'zero' END AS reason
+  FROM photo_vectors)
+WHERE reason IS NOT NULL
+"""
+
+UNIT_VECTORS_SQL = """
+WITH usable AS (
+  SELECT * FROM photo_vectors
+  WHERE vec IS NOT NULL AND len(vec) = 32 AND list_count(vec) = 32
+    AND NOT list_bool_or(list_transform(vec, lambda x: isnan(x) OR isinf(x)))
+    AND NOT list_bool_and(list_transform(vec, lambda x: x = 0))),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY photo_id ORDER BY computed_at DESC, model) AS rn FROM usable)
+  WHERE rn = 1),
+unit AS (
+  SELECT photo_id,
+         list_transform(vec, lambda x: CAST(x AS DOUBLE)
+                        / sqrt(list_sum(list_transform(vec, lambda y: CAST(y AS DOUBLE) * CAST(y AS DOUBLE))))) AS vec
+  FROM latest)
+"""
+
+UNIT_NORMALISE_SQL = UNIT_VECTORS_SQL + "SELECT photo_id, vec FROM unit"
+
+SIMILAR_PAIRS_SQL = UNIT_VECTORS_SQL + """
+SELECT a.photo_id AS a, b.photo_id AS b, list_dot_product(a.vec, b.vec) AS cosine
+FROM unit a JOIN unit b ON a.photo_id < b.photo_id
+WHERE list_dot_product(a.vec, b.vec) >= 0.955
+"""
+
+NEIGHBOUR_PAIRS_SQL = UNIT_VECTORS_SQL + """
+, annotated AS (SELECT * FROM unit WHERE photo_id IN (SELECT photo_id FROM photos WHERE folder = 'images'))
+SELECT a.photo_id AS a, b.photo_id AS b, list_distance(a.vec, b.vec) AS distance
+FROM annotated a JOIN annotated b ON a.photo_id < b.photo_id
+WHERE list_distance(a.vec, b.vec) <= 0.3
+"""
+
+STANDARDISE_VECTORS_SQL = UNIT_VECTORS_SQL + """
+, cells AS (SELECT photo_id, unnest(vec) AS x, unnest(generate_series(1, len(vec))) AS i FROM unit),
+stats AS (SELECT i, avg(x) AS m, stddev_pop(x) AS s FROM cells GROUP BY i)
+SELECT photo_id, list(CASE WHEN s > 0 THEN (x - m) / s ELSE x - m END ORDER BY i) AS z
+FROM cells JOIN stats USING (i)
+GROUP BY photo_id
+"""
+
+THRESHOLD_CLUSTERS_SQL = "WITH RECURSIVE " + UNIT_VECTORS_SQL.strip()[len("WITH "):] + """
+, nodes AS (SELECT photo_id FROM unit WHERE photo_id IN (SELECT photo_id FROM photos WHERE folder = 'images')),
+edges AS (
+  SELECT a.photo_id AS a, b.photo_id AS b FROM unit a JOIN unit b ON a.photo_id < b.photo_id
+  WHERE list_dot_product(a.vec, b.vec) >= 0.955
+    AND a.photo_id IN (SELECT photo_id FROM nodes) AND b.photo_id IN (SELECT photo_id FROM nodes)),
+both_ways AS (SELECT a, b FROM edges UNION ALL SELECT b, a FROM edges),
+reach(node, root) AS (
+  SELECT photo_id, photo_id FROM nodes
+  UNION
+  SELECT w.b, r.root FROM reach r JOIN both_ways w ON r.node = w.a),
+labelled AS (SELECT node AS photo_id, min(root) AS cluster FROM reach GROUP BY node)
+SELECT photo_id, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM labelled
+"""

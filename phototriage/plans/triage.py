@@ -217,3 +217,59 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("received_at").alias("last_at"),
         F.max_by("photo_id", F.struct("received_at", "photo_id")).alias("winner"))
     return grouped.filter(F.col("n_sends") >= 2)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above whose
+# result plain SQL can state; the tests compare each job with its statement.
+
+_STEM_SQL = ("CASE WHEN strpos(name, '.') > 0 THEN regexp_extract(name, '^(.*)[.][^.]*$', 1) "
+             "ELSE name END")
+_EXT_SQL = "CASE WHEN strpos(name, '.') > 0 THEN regexp_extract(name, '[.]([^.]*)$', 1) END"
+
+FILE_NAMES_SQL = f"""
+SELECT photo_id, folder || '/' || name AS path, {_STEM_SQL} AS stem,
+       {_STEM_SQL} || '.txt' AS label_name, {_STEM_SQL} || '.json' AS json_name
+FROM photos
+"""
+
+LIST_IMAGES_SQL = f"""
+SELECT photo_id, folder, name, folder || '/' || name AS path, {_STEM_SQL} AS stem,
+       lower({_EXT_SQL}) AS ext
+FROM photos
+WHERE coalesce(lower({_EXT_SQL}) IN ('jpg', 'jpeg', 'png'), false)
+"""
+
+IMAGE_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT photo_id, folder, name,
+         CASE WHEN n_bytes = 0 THEN 'empty_file'
+              WHEN width IS NULL OR height IS NULL THEN 'undecodable'
+              WHEN NOT coalesce(lower({_EXT_SQL}) IN ('jpg', 'jpeg', 'png'), false) THEN 'not_an_image'
+         END AS reason
+  FROM photos)
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_UPLOADS_SQL = """
+SELECT name, count(*) AS n_sends, min(received_at) AS first_at, max(received_at) AS last_at,
+       (list(photo_id ORDER BY received_at DESC, photo_id DESC))[1] AS winner
+FROM photos
+WHERE starts_with(folder, 'uploads/')
+GROUP BY name
+HAVING count(*) >= 2
+"""
+
+EMPTY_FRAMES_SQL = """
+WITH winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY received_at DESC, photo_id DESC) AS rn
+    FROM photos WHERE starts_with(folder, 'uploads/'))
+  WHERE rn = 1 AND width IS NOT NULL AND height IS NOT NULL),
+latest AS (SELECT photo_id, max(detected_at) AS at FROM detections GROUP BY photo_id),
+boxed AS (
+  SELECT DISTINCT d.photo_id FROM detections d JOIN latest l
+    ON d.photo_id = l.photo_id AND d.detected_at = l.at
+  WHERE d.conf >= 0.25)
+SELECT name, photo_id, folder FROM winners
+WHERE photo_id NOT IN (SELECT photo_id FROM boxed)
+"""
