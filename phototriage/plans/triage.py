@@ -273,3 +273,155 @@ boxed AS (
 SELECT name, photo_id, folder FROM winners
 WHERE photo_id NOT IN (SELECT photo_id FROM boxed)
 """
+
+
+def _iou_sql(a: str, b: str) -> str:
+    inter = (f"greatest(0, least({a}.fx2, {b}.fx2) - greatest({a}.fx1, {b}.fx1)) * "
+             f"greatest(0, least({a}.fy2, {b}.fy2) - greatest({a}.fy1, {b}.fy1))")
+    area_a = f"greatest(0, {a}.fx2 - {a}.fx1) * greatest(0, {a}.fy2 - {a}.fy1)"
+    area_b = f"greatest(0, {b}.fx2 - {b}.fx1) * greatest(0, {b}.fy2 - {b}.fy1)"
+    union = f"({area_a} + {area_b} - ({inter}))"
+    return f"(CASE WHEN {union} > 0 THEN ({inter}) / {union} ELSE 0 END)"
+
+
+def kept_boxes_sql(chosen: str, iou: float, min_conf: float, max_boxes: int = 300) -> str:
+    """CTEs ``cand`` and ``kept``: greedy suppression per photo of the relation ``chosen``
+    (which has ``photo_id``), as a recursive walk down each photo's confidence ranking that
+    carries the list of kept boxes."""
+    box = ("struct_pack(det_id := c.det_id, fx1 := c.fx1, fy1 := c.fy1, fx2 := c.fx2, fy2 := c.fy2, "
+           "conf := c.conf, logit_a := c.logit_a, logit_b := c.logit_b)")
+    return f"""
+latest AS (SELECT photo_id, max(detected_at) AS at FROM detections GROUP BY photo_id),
+cand AS (
+  SELECT d.photo_id, d.det_id, d.fx1, d.fy1, d.fx2, d.fy2, d.conf, d.logit_a, d.logit_b,
+         row_number() OVER (PARTITION BY d.photo_id ORDER BY d.conf DESC, d.det_id) AS k
+  FROM detections d JOIN latest l ON d.photo_id = l.photo_id AND d.detected_at = l.at
+  WHERE d.conf >= {min_conf} AND d.photo_id IN (SELECT photo_id FROM {chosen})),
+walk(photo_id, k, kept) AS (
+  SELECT c.photo_id, c.k, [{box}] FROM cand c WHERE c.k = 1
+  UNION ALL
+  SELECT w.photo_id, c.k,
+         CASE WHEN len(w.kept) < {max_boxes}
+                   AND NOT list_bool_or(list_transform(w.kept, lambda b: {_iou_sql('b', 'c')} > {iou}))
+              THEN list_append(w.kept, {box}) ELSE w.kept END
+  FROM walk w JOIN cand c ON c.photo_id = w.photo_id AND c.k = w.k + 1),
+kept AS (
+  SELECT photo_id, kept FROM (
+    SELECT *, row_number() OVER (PARTITION BY photo_id ORDER BY k DESC) AS rn FROM walk)
+  WHERE rn = 1)"""
+
+
+def _winners_sql(where: str, keys: str = "name") -> str:
+    return f"""
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY received_at DESC, photo_id DESC) AS rn
+    FROM photos WHERE {where})
+  WHERE rn = 1 AND width IS NOT NULL AND height IS NOT NULL)"""
+
+
+_CLASS_SQL = ("CASE WHEN CAST(trunc(b.fx2) AS INTEGER) - CAST(trunc(b.fx1) AS INTEGER) < 128 "
+              "OR CAST(trunc(b.fy2) AS INTEGER) - CAST(trunc(b.fy1) AS INTEGER) < 128 THEN 0 "
+              "WHEN b.logit_a > 0 AND NOT isnan(b.logit_a) THEN 1 ELSE 0 END")
+
+
+def _results_sql(where: str, keys: str = "name", extra: str = "") -> str:
+    return "WITH RECURSIVE " + _winners_sql(where, keys) + "," + kept_boxes_sql("winners", 0.7, 0.25) + f""",
+results AS (
+  SELECT w.name, w.photo_id{extra},
+         coalesce(list_transform(k.kept, lambda b: [CAST(trunc(b.fx1) AS INTEGER), CAST(trunc(b.fy1) AS INTEGER),
+                                              CAST(trunc(b.fx2) AS INTEGER), CAST(trunc(b.fy2) AS INTEGER)]), []) AS bboxes,
+         coalesce(list_transform(k.kept, lambda b: b.conf), []) AS confs,
+         coalesce(list_transform(k.kept, lambda b: {_CLASS_SQL}), []) AS classes
+  FROM winners w LEFT JOIN kept k ON w.photo_id = k.photo_id)
+"""
+
+
+_UPLOADS = "starts_with(folder, 'uploads/')"
+
+REVIEW_UPLOADS_SQL = _results_sql(_UPLOADS) + "SELECT name, photo_id, bboxes, confs, classes FROM results"
+
+REVIEW_FOLDER_SQL = _results_sql("folder = 'images_empty'") + \
+    "SELECT name, photo_id, bboxes, confs, classes FROM results"
+
+_COUNTS = """
+  sum(list_count(list_filter(classes, lambda c: c = 1)))::BIGINT AS positive,
+  sum(list_count(list_filter(classes, lambda c: c = 0)))::BIGINT AS negative,
+  sum(CASE WHEN len(classes) = 0 THEN 1 ELSE 0 END)::BIGINT AS empty"""
+
+TRIAGE_SUMMARY_SQL = _results_sql(_UPLOADS) + f"""
+, totals AS (SELECT {_COUNTS} FROM results)
+SELECT 'positive' AS category, positive AS n FROM totals
+UNION ALL SELECT 'negative', negative FROM totals
+UNION ALL SELECT 'empty', empty FROM totals
+UNION ALL SELECT 'all', positive + negative + empty FROM totals
+"""
+
+TRIAGE_BY_CAMERA_SQL = _results_sql(_UPLOADS, extra=", w.source") + f"""
+SELECT source, count(*)::BIGINT AS n_photos, {_COUNTS} FROM results GROUP BY source
+"""
+
+TRIAGE_BY_SESSION_SQL = _results_sql(_UPLOADS, keys="session, name", extra=", w.session") + f"""
+SELECT session, positive, negative, empty, positive + negative + empty AS "all"
+FROM (SELECT session, {_COUNTS} FROM results GROUP BY session)
+"""
+
+FILTER_RESULTS_SQL = _results_sql(_UPLOADS) + """
+SELECT 'all' AS mode, name, photo_id FROM results
+UNION ALL SELECT 'positive', name, photo_id FROM results WHERE list_contains(classes, 1)
+UNION ALL SELECT 'negative', name, photo_id FROM results WHERE list_contains(classes, 0)
+"""
+
+EXPORT_NAME_CLASHES_SQL = _results_sql(_UPLOADS) + f"""
+SELECT json_name, count(*)::BIGINT AS n_names, list(name ORDER BY name) AS names
+FROM (SELECT DISTINCT name, {_STEM_SQL} || '.json' AS json_name FROM results)
+GROUP BY json_name HAVING count(*) >= 2
+"""
+
+BUNDLE_MANIFEST_SQL = _results_sql(_UPLOADS) + f"""
+SELECT name, 'images/' || name AS entry, 'image' AS kind FROM results WHERE list_contains(classes, 1)
+UNION ALL
+SELECT name, 'labels/' || {_STEM_SQL} || '.json', 'label' FROM results WHERE list_contains(classes, 1)
+"""
+
+SIZE_RULE_SWEEP_SQL = "WITH RECURSIVE " + _winners_sql(_UPLOADS) + "," + \
+    kept_boxes_sql("winners", 0.7, 0.25) + """,
+boxes AS (
+  SELECT w.photo_id, unnest(k.kept) AS b FROM winners w JOIN kept k ON w.photo_id = k.photo_id),
+sides AS (
+  SELECT CASE WHEN b.logit_a > 0 AND NOT isnan(b.logit_a) THEN 1 ELSE 0 END AS pos,
+         least(CAST(trunc(b.fx2) AS INTEGER) - CAST(trunc(b.fx1) AS INTEGER),
+               CAST(trunc(b.fy2) AS INTEGER) - CAST(trunc(b.fy1) AS INTEGER)) AS side
+  FROM boxes),
+sizes AS (SELECT unnest([64, 96, 128, 160, 192, 256]) AS min_size),
+empties AS (SELECT count(*)::BIGINT AS empty FROM winners WHERE photo_id NOT IN (SELECT photo_id FROM kept))
+SELECT CAST(min_size AS INTEGER) AS min_size,
+       coalesce(sum(CASE WHEN pos = 1 AND side >= min_size THEN 1 ELSE 0 END), 0)::BIGINT AS positive,
+       coalesce(sum(CASE WHEN pos = 1 AND side >= min_size THEN 0 ELSE 1 END), 0)::BIGINT AS negative,
+       (SELECT empty FROM empties) AS empty
+FROM sizes LEFT JOIN sides ON true
+GROUP BY min_size
+"""
+
+SUPPRESS_OVERLAPS_SQL = "WITH RECURSIVE " + kept_boxes_sql("detections", 0.3, 0.25) + """
+SELECT b.det_id, photo_id, CAST(i - 1 AS INTEGER) AS rank, b.conf
+FROM (SELECT photo_id, unnest(kept) AS b, unnest(generate_series(1, len(kept))) AS i FROM kept)
+"""
+
+_FOLDER_BOXES_SQL = """WITH RECURSIVE chosen AS (
+  SELECT * FROM photos WHERE folder = 'images' AND width IS NOT NULL AND height IS NOT NULL),""" + \
+    kept_boxes_sql("chosen", 0.7, 0.25) + """,
+boxes AS (
+  SELECT c.photo_id, unnest(k.kept) AS b, unnest(generate_series(0, len(k.kept) - 1)) AS box_idx
+  FROM chosen c JOIN kept k ON c.photo_id = k.photo_id)
+"""
+
+ENSEMBLE_DISAGREEMENTS_SQL = _FOLDER_BOXES_SQL + """
+SELECT * FROM (
+  SELECT photo_id, CAST(box_idx AS INTEGER) AS box_idx, b.logit_a AS logit_a, b.logit_b AS logit_b,
+         CASE WHEN b.logit_a > 0 AND NOT isnan(b.logit_a) THEN 1 ELSE 0 END AS single,
+         CASE WHEN coalesce(0.5 * b.logit_a + 0.5 * b.logit_b > 0 AND NOT isnan(0.5 * b.logit_a + 0.5 * b.logit_b), false)
+              THEN 1 ELSE 0 END AS blend
+  FROM boxes)
+WHERE single <> blend
+"""
