@@ -223,3 +223,100 @@ reach(node, root) AS (
 labelled AS (SELECT node AS photo_id, min(root) AS cluster FROM reach GROUP BY node)
 SELECT photo_id, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM labelled
 """
+
+
+def _body(sql: str) -> str:
+    """The CTE list of a ``WITH ...`` statement prefix, without the keyword."""
+    text = sql.strip()
+    for head in ("WITH RECURSIVE ", "WITH "):
+        if text.startswith(head):
+            return text[len(head):]
+    raise ValueError("not a WITH prefix")
+
+
+def _dataset_ctes() -> str:
+    from phototriage.plans.dataset import DEFAULT_SEED, _VALID_ROWS_SQL, _draw_sql
+    return ("WITH RECURSIVE " + _body(_VALID_ROWS_SQL) + ", " + _body(UNIT_VECTORS_SQL) + f"""
+, nodes AS (SELECT * FROM unit WHERE photo_id IN (SELECT photo_id FROM photos WHERE folder = 'images')),
+pairs AS (
+  SELECT a.photo_id AS a, b.photo_id AS b FROM nodes a JOIN nodes b ON a.photo_id < b.photo_id
+  WHERE list_distance(a.vec, b.vec) <= 0.3),
+ends AS (SELECT a AS p FROM pairs UNION ALL SELECT b FROM pairs),
+degree AS (SELECT p, count(*) AS n FROM ends GROUP BY p),
+cores AS (SELECT photo_id FROM nodes LEFT JOIN degree ON p = photo_id WHERE coalesce(n, 0) + 1 >= 4),
+core_edges AS (
+  SELECT a, b FROM pairs WHERE a IN (SELECT photo_id FROM cores) AND b IN (SELECT photo_id FROM cores)
+  UNION ALL
+  SELECT b, a FROM pairs WHERE a IN (SELECT photo_id FROM cores) AND b IN (SELECT photo_id FROM cores)),
+reach(node, root) AS (
+  SELECT photo_id, photo_id FROM cores
+  UNION
+  SELECT e.b, r.root FROM reach r JOIN core_edges e ON r.node = e.a),
+core_root AS (SELECT node AS photo_id, min(root) AS root FROM reach GROUP BY node),
+numbered AS (SELECT root, CAST(dense_rank() OVER (ORDER BY root) - 1 AS BIGINT) AS cluster
+             FROM (SELECT DISTINCT root FROM core_root)),
+core_cluster AS (SELECT c.photo_id, n.cluster FROM core_root c JOIN numbered n USING (root)),
+border AS (
+  SELECT x.p AS photo_id, min(cc.cluster) AS cluster
+  FROM (SELECT a AS p, b AS q FROM pairs UNION ALL SELECT b, a FROM pairs) x
+  JOIN core_cluster cc ON cc.photo_id = x.q
+  WHERE x.p NOT IN (SELECT photo_id FROM cores)
+  GROUP BY x.p),
+dbscan AS (
+  SELECT n.photo_id, CAST(coalesce(c.cluster, b.cluster, -1) AS BIGINT) AS cluster,
+         CASE WHEN c.cluster IS NOT NULL THEN 'core' WHEN b.cluster IS NOT NULL THEN 'border'
+              ELSE 'noise' END AS role
+  FROM nodes n LEFT JOIN core_cluster c USING (photo_id) LEFT JOIN border b USING (photo_id)),
+rows_c AS (
+  SELECT v.*, coalesce(d.cluster, -1) AS cluster FROM valid v LEFT JOIN dbscan d USING (photo_id)),
+group_sizes AS (SELECT cluster, count(*) AS size FROM rows_c GROUP BY cluster),
+group_order AS (
+  SELECT cluster, coalesce(sum(size) OVER (ORDER BY size, cluster ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING), 0) AS before
+  FROM group_sizes),
+val_names AS (
+  SELECT DISTINCT name FROM rows_c
+  WHERE cluster IN (SELECT cluster FROM group_order
+                    WHERE before < trunc(0.2 * (SELECT count(*) FROM rows_c)))),
+dataset AS (
+  SELECT r.name, r.box_idx, r.photo_id, r.xc, r.yc, r.w, r.h,
+         CAST(trunc((r.xc - r.w / 2) * r.width) AS INTEGER) AS x1,
+         CAST(trunc((r.yc - r.h / 2) * r.height) AS INTEGER) AS y1,
+         CAST(trunc((r.xc + r.w / 2) * r.width) AS INTEGER) AS x2,
+         CAST(trunc((r.yc + r.h / 2) * r.height) AS INTEGER) AS y2, r.label,
+         CASE WHEN {_draw_sql(DEFAULT_SEED, 'image_split', 'r.name')} > 0.2 THEN 'train' ELSE 'val' END AS split,
+         r.cluster,
+         CASE WHEN r.name IN (SELECT name FROM val_names) THEN 'val' ELSE 'train' END AS split_dbscan
+  FROM rows_c r)
+""")
+
+
+DBSCAN_CLUSTERS_SQL = _dataset_ctes() + "SELECT photo_id, cluster, role FROM dbscan"
+
+CLUSTER_SPLIT_SQL = _dataset_ctes() + "SELECT name, box_idx, cluster, split_dbscan FROM dataset"
+
+BUILD_CLASSIFIER_DATASET_SQL = _dataset_ctes() + """
+SELECT name, box_idx, photo_id, xc, yc, w, h, x1, y1, x2, y2, label, split, cluster, split_dbscan FROM dataset
+"""
+
+CLASS_BALANCE_SQL = _dataset_ctes() + """
+SELECT 'split' AS split_col, split, CAST(label AS INTEGER) AS label, count(*)::BIGINT AS n
+FROM dataset GROUP BY GROUPING SETS ((split, label), (split))
+UNION ALL
+SELECT 'split_dbscan', split_dbscan, CAST(label AS INTEGER), count(*)::BIGINT
+FROM dataset GROUP BY GROUPING SETS ((split_dbscan, label), (split_dbscan))
+"""
+
+CLUSTER_PROFILE_SQL = _dataset_ctes() + """
+, per AS (
+  SELECT d.cluster, count(*)::BIGINT AS n_photos, coalesce(sum(r.n), 0)::BIGINT AS n_rows
+  FROM dbscan d LEFT JOIN (SELECT photo_id, count(*) AS n FROM valid GROUP BY photo_id) r USING (photo_id)
+  GROUP BY d.cluster)
+SELECT cluster, n_photos, n_rows, (SELECT count(*) FROM per)::BIGINT AS n_clusters FROM per
+"""
+
+EXPORT_IMAGES_BY_CLUSTER_SQL = _dataset_ctes() + """
+SELECT d.photo_id, p.folder || '/' || p.name AS source,
+       'clusters/' || CAST(d.cluster AS VARCHAR) || '/' || p.name AS target
+FROM dbscan d JOIN photos p USING (photo_id)
+"""
