@@ -48,10 +48,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
     Large- and small-star rounds keep connectivity, so a star forest is the final answer.
     """
     counted = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    if counted.filter(F.col("n") > 1).limit(1).count() > 0:
-        return False
-    centres_with_edges = edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi")
-    return centres_with_edges.limit(1).count() == 0
+    branching = counted.filter(F.col("n") > 1).select(F.lit(1).alias("x"))
+    chained = edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").select(F.lit(1).alias("x"))
+    return not branching.unionByName(chained).limit(1).collect()
 
 
 def component_roots(edges: DataFrame, *, src: str = "a", dst: str = "b",

@@ -3,8 +3,8 @@
 ``Window.orderBy(...)`` with no partition runs in one task.  Here a global running sum (and
 hence a global rank) is computed in three distributed steps:
 
-1. rows are split into range buckets by a small sample of the order key (the sample is capped,
-   so what reaches the driver is bounded whatever the table size);
+1. rows are split into range buckets by a uniform sample of the order key (the rows of smallest
+   hash, capped, so what reaches the driver is bounded whatever the table size);
 2. each bucket's total weight is aggregated (one row per bucket) and turned into offsets;
 3. a window partitioned by bucket computes the running sum inside each bucket, plus its offset.
 
@@ -45,11 +45,11 @@ def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None
     weight = F.lit(1).cast("bigint") if weight is None else weight
     key = _order_struct(order_cols)
     work = df.withColumn("_w", weight).withColumn("_k", key)
-    total = work.count()
     bounds: list = []
-    if total > 0 and n_buckets > 1:
-        fraction = min(1.0, MAX_SAMPLE / total)
-        sample = [tuple(r["_k"]) for r in work.sample(False, fraction, seed=17).select("_k").collect()]
+    if n_buckets > 1:
+        # A uniform sample of bounded size: the rows of smallest hash (a map-side top-k).
+        picked = work.select("_k").orderBy(F.xxhash64(F.col("_k"), F.lit(17))).limit(MAX_SAMPLE)
+        sample = [tuple(r["_k"]) for r in picked.collect()]
         sample.sort(key=lambda t: tuple((v is not None, v) for v in t))
         step = max(1, len(sample) // n_buckets)
         bounds = list(dict.fromkeys(sample[step::step]))

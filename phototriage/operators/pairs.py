@@ -2,17 +2,18 @@
 
 **Exact join.**  Every pair within Euclidean distance ``radius`` is found, none missed:
 
-1. The ``n_dims`` leading principal directions of the vectors (MLlib's distributed PCA fit; only
-   a ``n_dims x d`` matrix reaches the driver) give each vector a grid cell,
+1. The ``n_dims`` leading principal directions of a bounded sample of the vectors give each
+   vector a grid cell,
    ``floor(x . v_k / radius)`` per direction.  A projection on orthonormal directions never
    lengthens a difference, so two vectors within ``radius`` lie in the same or adjacent cells,
    and only neighbouring cells are compared -- an equi-join on cell ids, never a cross join.
    Unit vectors project into [-1, 1], so the grid has at most ``(2/radius + 2)^n_dims`` cells.
 2. A crowded cell is cut into blocks of at most ``block_rows`` vectors, so a hot cell (a burst
    of thousands of near copies) is spread over many tasks instead of landing in one.
-3. Each unordered pair of neighbouring blocks is one work unit.  A vector is sent to the units
-   of its block; inside a unit one matrix product (NumPy over an Arrow batch) scores all its
-   pairs and only pairs within the radius are emitted.
+3. Each unordered pair of neighbouring blocks is one work unit, so no task holds more than two
+   blocks however crowded a cell is.  A vector is sent to the units of its block; inside a
+   unit one matrix product (NumPy straight over the Arrow columns) scores all its pairs and
+   only pairs within the radius are emitted.
 
 **Approximate join.**  MLlib's bucketed random projection LSH, for collections where even the
 pruned exact join is too costly; every returned pair carries its exact distance.
@@ -24,13 +25,15 @@ import itertools
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import PCA, BucketedRandomProjectionLSH
+import pyarrow as pa
+from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_DIRECTION_SAMPLE = 20000
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("a", T.LongType()),
     T.StructField("b", T.LongType()),
@@ -39,12 +42,23 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
-def _directions(vecs: DataFrame, vec_col: str, n_dims: int) -> list[list[float]]:
-    """The ``n_dims`` leading principal directions, as plain lists of floats."""
-    feats = vecs.select(array_to_vector(F.col(vec_col)).alias("_f"))
-    model = PCA(k=n_dims, inputCol="_f").fit(feats)
-    pc = model.pc.toArray()
-    return [list(map(float, pc[:, k])) for k in range(pc.shape[1])]
+def _directions(vecs: DataFrame, vec_col: str, n_dims: int,
+                max_sample: int = MAX_DIRECTION_SAMPLE) -> list[list[float]]:
+    """The ``n_dims`` leading principal directions of a bounded uniform sample of the vectors.
+
+    The sample is the ``max_sample`` rows of smallest id hash (a map-side top-k, so only that
+    many rows reach the driver whatever the table size).  Any orthonormal directions keep the
+    join exact; well-spread ones only make the grid cells smaller.
+    """
+    rows = (vecs.select(vec_col).orderBy(F.xxhash64(F.col("id"), F.lit(11))).limit(max_sample)
+            .collect())
+    if not rows:
+        return []
+    x = np.asarray([r[0] for r in rows], dtype=np.float64)
+    x = x - x.mean(axis=0, keepdims=True)
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    k = min(n_dims, vt.shape[0])
+    return [list(map(float, vt[i])) for i in range(k)]
 
 
 def _project(vec_col: str, direction: list[float]) -> Column:
@@ -53,26 +67,35 @@ def _project(vec_col: str, direction: list[float]) -> Column:
                        lambda acc, v: acc + v)
 
 
-def _empty_pairs() -> pd.DataFrame:
-    return pd.DataFrame({"a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64"),
-                         "distance": pd.Series([], dtype="float64"),
-                         "cosine": pd.Series([], dtype="float64")})
+def _empty_pairs() -> pa.Table:
+    return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()),
+                     "distance": pa.array([], pa.float64()), "cosine": pa.array([], pa.float64())})
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """An Arrow list column of equal-length vectors as an ``n x d`` NumPy matrix."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    n = len(vectors)
+    if n == 0:
+        return np.zeros((0, 0))
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(n, -1)
 
 
 def _unit_pairs(radius: float):
     r2 = radius * radius
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        same = bool(pdf["same"].iloc[0]) if len(pdf) else True
-        first = pdf["side"].to_numpy() == 0
-        left = pdf[first]
-        right = left if same else pdf[~first]
-        if len(left) == 0 or len(right) == 0:
+    def score(table: pa.Table) -> pa.Table:
+        if table.num_rows == 0:
+            return _empty_pairs()
+        same = bool(table.column("same")[0].as_py())
+        first = table.column("side").to_numpy() == 0
+        ids = table.column("id").to_numpy()
+        vecs = _matrix(table.column("vec"))
+        xa, ia = vecs[first], ids[first]
+        xb, ib = (xa, ia) if same else (vecs[~first], ids[~first])
+        if len(ia) == 0 or len(ib) == 0:
             return _empty_pairs()
-        xa = np.stack(left["vec"].to_numpy()).astype(np.float64)
-        xb = np.stack(right["vec"].to_numpy()).astype(np.float64)
-        ia = left["id"].to_numpy(np.int64)
-        ib = right["id"].to_numpy(np.int64)
         cos = xa @ xb.T
         sq = (xa * xa).sum(1)[:, None] + (xb * xb).sum(1)[None, :] - 2.0 * cos
         hit = sq <= r2 * (1.0 + 1e-9) + 1e-12
@@ -88,8 +111,8 @@ def _unit_pairs(radius: float):
         dist = np.sqrt((diff * diff).sum(1))
         keep = dist <= radius * (1.0 + 1e-12)
         a, b = ia[ra][keep], ib[rb][keep]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep],
-                             "cosine": cos[ra, rb][keep]})
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep],
+                         "cosine": cos[ra, rb][keep]})
 
     return score
 
@@ -100,11 +123,10 @@ def exact_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec
     if radius < 0:
         raise ValueError("radius must be non-negative")
     base = vecs.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    dim = base.select(F.max(F.size("vec")).alias("d")).first()["d"]
-    if dim is None:
+    directions = _directions(base, "vec", n_dims)
+    if not directions:
         return base.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    m = max(1, min(n_dims, int(dim)))
-    directions = _directions(base, "vec", m)
+    m = len(directions)
     width = radius * (1.0 + 1e-9) + 1e-12
     cell_cols = [f"c{k}" for k in range(m)]
     cells = [F.floor(_project("vec", v) / F.lit(width)).cast("int").alias(c)
@@ -134,7 +156,7 @@ def exact_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec
         F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("u2"),
         F.when(x_first, 0).otherwise(1).alias("side"),
         (F.col("x") == F.col("y")).alias("same"))
-    return units.groupBy("u1", "u2").applyInPandas(_unit_pairs(radius), PAIR_SCHEMA)
+    return units.groupBy("u1", "u2").applyInArrow(_unit_pairs(radius), PAIR_SCHEMA)
 
 
 def approx_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec_col: str = "vec",
