@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_SAMPLE = 20000
+# Sampled rows that reach the driver to place bucket bounds: about 64 per bucket.
+MAX_SAMPLE = 4096
 
 
 def _bucket_expr(key: Column, bounds: list, key_type) -> Column:
@@ -35,16 +36,18 @@ def _order_struct(order_cols: list[Column | str]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
 
 
-def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None = None,
-                     out: str = "running", n_buckets: int = 64, exclusive: bool = False) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over rows ordered at or before this row.
+def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column],
+                      n_buckets: int = 64, exclusive: bool = False) -> DataFrame:
+    """Add one column per entry of ``weights``: the sum of that weight over rows ordered at or
+    before this row (``exclusive`` leaves the row's own weight out).  All sums share one pass.
 
-    ``exclusive`` leaves the row's own weight out.  Order columns ascend; negate a numeric
-    column to order it descending.
+    Order columns ascend; negate a numeric column to order it descending.
     """
-    weight = F.lit(1).cast("bigint") if weight is None else weight
     key = _order_struct(order_cols)
-    work = df.withColumn("_w", weight).withColumn("_k", key)
+    names = list(weights)
+    work = df.withColumn("_k", key)
+    for i, name in enumerate(names):
+        work = work.withColumn(f"_w{i}", weights[name])
     bounds: list = []
     if n_buckets > 1:
         # A uniform sample of bounded size: the rows of smallest hash (a map-side top-k).
@@ -59,18 +62,27 @@ def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None
     else:
         bucket_key, key_type = F.col("_k"), work.schema["_k"].dataType
     work = work.withColumn("_b", _bucket_expr(bucket_key, bounds, key_type))
-    sums = {r["_b"]: r["s"] for r in work.groupBy("_b").agg(F.sum("_w").alias("s")).collect()}
-    offsets, acc = {}, 0
-    for b in sorted(sums):
-        offsets[b] = acc
-        acc += sums[b] or 0
-    offset_col = F.lit(0).cast("bigint")
-    for b, o in offsets.items():
-        offset_col = F.when(F.col("_b") == b, F.lit(o).cast("bigint")).otherwise(offset_col)
+    totals = work.groupBy("_b").agg(*[F.sum(f"_w{i}").alias(f"s{i}") for i in range(len(names))]).collect()
     frame = Window.partitionBy("_b").orderBy(*[F.col(c) for c in order_cols])
     frame = frame.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    inner = F.coalesce(F.sum("_w").over(frame), F.lit(0))
-    return work.withColumn(out, (inner + offset_col).cast("bigint")).drop("_w", "_k", "_b")
+    for i, name in enumerate(names):
+        offsets, acc = {}, 0
+        for r in sorted(totals, key=lambda r: r["_b"]):
+            offsets[r["_b"]] = acc
+            acc += r[f"s{i}"] or 0
+        offset_col = F.lit(0).cast("bigint")
+        for b, o in offsets.items():
+            offset_col = F.when(F.col("_b") == b, F.lit(o).cast("bigint")).otherwise(offset_col)
+        inner = F.coalesce(F.sum(f"_w{i}").over(frame), F.lit(0))
+        work = work.withColumn(name, (inner + offset_col).cast("bigint"))
+    return work.drop("_k", "_b", *[f"_w{i}" for i in range(len(names))])
+
+
+def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None = None,
+                     out: str = "running", n_buckets: int = 64, exclusive: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` (1 by default) over rows ordered at or before this row."""
+    weight = F.lit(1).cast("bigint") if weight is None else weight
+    return with_running_sums(df, order_cols, {out: weight}, n_buckets=n_buckets, exclusive=exclusive)
 
 
 def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", n_buckets: int = 64) -> DataFrame:
@@ -79,14 +91,14 @@ def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", n_
 
 
 def with_suffix_max(df: DataFrame, position: str, value: str, out: str = "suffix_max",
-                    n_buckets: int = 64) -> DataFrame:
+                    n_buckets: int = 64, total: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows whose ``position`` is at or after this row's.
 
     ``position`` must be a dense 1-based rank (as made by :func:`with_global_rank`).  Rows are cut
     into rank ranges; each range's maximum (one small row per range) reaches the driver, and a
     window inside each range finishes the job.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("double"))
     width = max(1, -(-total // n_buckets))

@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phototriage.session import checkpoint_root
+
 MAX_DIRECTION_SAMPLE = 20000
 
 PAIR_SCHEMA = T.StructType([
@@ -131,7 +133,10 @@ def exact_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec
     cell_cols = [f"c{k}" for k in range(m)]
     cells = [F.floor(_project("vec", v) / F.lit(width)).cast("int").alias(c)
              for v, c in zip(directions, cell_cols)]
-    placed = base.select("id", "vec", *cells)
+    # Placed vectors feed three branches of the plan (cell counts, targets, units); writing them
+    # once to the shared checkpoint folder spares recomputing their lineage in each branch.
+    checkpoint_root(vecs.sparkSession)
+    placed = base.select("id", "vec", *cells).checkpoint()
 
     counts = placed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("s", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))

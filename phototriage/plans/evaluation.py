@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from phototriage.functions.boxes import float_corners_from_centre
 from phototriage.operators.evaluation import greedy_match_flags
-from phototriage.operators.ordering import with_global_rank, with_running_sum, with_suffix_max
+from phototriage.operators.ordering import with_running_sums, with_suffix_max
 from phototriage.operators.suppression import suppress_per_group
 from phototriage.plans.dataset import annotation_pixels
 from phototriage.sources.tables import read_table
@@ -49,9 +49,9 @@ def detection_scores(matched: DataFrame, n_truth: int, score_conf: float = 0.25)
     """
     ranked = matched.withColumn("neg_conf", -F.col("conf")).withColumn(
         "hit", F.col("tp").cast("bigint"))
-    ranked = with_global_rank(ranked, ["neg_conf", "photo_id", "det_id"], out="rank")
-    ranked = with_running_sum(ranked, ["neg_conf", "photo_id", "det_id"], F.col("hit"), out="cum_tp")
-    ranked = ranked.withColumn("prec", F.col("cum_tp") / F.col("rank"))
+    ranked = with_running_sums(ranked, ["neg_conf", "photo_id", "det_id"],
+                               {"rank": F.lit(1).cast("bigint"), "cum_tp": F.col("hit")})
+    ranked = ranked.withColumn("prec", F.col("cum_tp") / F.col("rank")).persist()
     curve = with_suffix_max(ranked, "rank", "prec", out="prec_interp")
     at_cut = F.col("conf") >= F.lit(float(score_conf))
     totals = curve.agg(
