@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIM = 32
@@ -38,12 +38,13 @@ def l2_norm(vec: Column) -> Column:
 def unit_normalise(vectors: DataFrame, dim: int = DIM) -> DataFrame:
     """One unit-length ``array<double>`` per photo from its latest usable row.
 
-    Ties on ``computed_at`` go to the smaller model name; a photo has a handful of stored
-    vectors (one per model run), so the per-photo window is small.
+    Ties on ``computed_at`` go to the smaller model name.  The choice is a ``min_by``
+    aggregation, reduced map-side, so a photo stored many times never lands whole in one task.
     """
     usable = vectors.filter(vector_problem(F.col("vec"), dim).isNull())
-    order = Window.partitionBy("photo_id").orderBy(F.col("computed_at").desc(), F.col("model").asc())
-    latest = usable.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1)
+    newest_first = F.struct((-F.unix_micros(F.col("computed_at").cast("timestamp"))).alias("t"),
+                            F.col("model").alias("m"))
+    latest = usable.groupBy("photo_id").agg(F.min_by("vec", newest_first).alias("vec"))
     norm = l2_norm(F.col("vec"))
     return latest.select("photo_id", F.transform("vec", lambda x: x.cast("double") / norm).alias("vec"))
 
