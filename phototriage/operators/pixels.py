@@ -236,15 +236,29 @@ def degrade_blur(crops: DataFrame, seed: int, keys: tuple[str, ...] = ("name", "
     return _map_crops(drawn, col, [*keys, "ksize"], ["ksize"], _blur, col)
 
 
-def _prepare(arr: np.ndarray, size: int) -> np.ndarray:
-    """Square resize, values to [-1, 1], channels first, as float32 laid out ``C x S x S``."""
+def _resize_nearest(arr: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    h, w = arr.shape[:2]
+    ys = np.minimum((np.arange(out_h) * h / out_h).astype(int), h - 1)
+    xs = np.minimum((np.arange(out_w) * w / out_w).astype(int), w - 1)
+    return arr[ys][:, xs]
+
+
+def _prepare(arr: np.ndarray, size: int, then_size: int | None = None) -> np.ndarray:
+    """Square resize, values to [-1, 1], channels first, as float32 laid out ``C x S x S``.
+
+    With ``then_size`` the bilinear result is resized again by nearest neighbour, the way a
+    model served at a smaller size reuses inputs prepared for a larger one.
+    """
     rgb = arr[:, :, ::-1] if arr.shape[2] == 3 else arr
-    scaled = (_resize_bilinear(rgb, int(size), int(size)) / 255.0 - 0.5) / 0.5
+    resized = _resize_bilinear(rgb, int(size), int(size))
+    if then_size:
+        resized = _resize_nearest(resized, int(then_size), int(then_size))
+    scaled = (resized / 255.0 - 0.5) / 0.5
     return np.ascontiguousarray(np.transpose(scaled.astype(np.float32), (2, 0, 1)))
 
 
 def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name", "box_idx"),
-                   col: str = "crop") -> DataFrame:
+                   col: str = "crop", then_size: int | None = None) -> DataFrame:
     """Model inputs: each crop resized to ``size x size``, scaled to [-1, 1], RGB channel first.
 
     ``tensor`` holds the float32 values in ``3 x size x size`` order; ``size`` records the side.
@@ -260,7 +274,7 @@ def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name",
                 h, w, c = int(r["img_height"]), int(r["img_width"]), int(r["img_nChannels"])
                 for k in keys:
                     out[k].append(r[k])
-                out["tensor"].append(_prepare(_as_array(r["img_data"], h, w, c), size).tobytes()
+                out["tensor"].append(_prepare(_as_array(r["img_data"], h, w, c), size, then_size).tobytes()
                                      if h and w else None)
                 n_bytes += len(out["tensor"][-1] or b"")
                 if n_bytes >= MAX_BATCH_BYTES:
@@ -268,7 +282,7 @@ def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name",
                     out, n_bytes = {k: [] for k in schema.fieldNames()}, 0
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
-    return work.mapInPandas(run, schema).withColumn("size", F.lit(int(size)))
+    return work.mapInPandas(run, schema).withColumn("size", F.lit(int(then_size or size)))
 
 
 # ---------------------------------------------------------------------------------------------

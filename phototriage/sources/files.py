@@ -61,3 +61,22 @@ def read_checkpoint_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace(F.regexp_replace("path", r"^file:", ""), r"/[^/]*$", "").alias("folder"),
         F.col("length").alias("n_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"))
+
+
+ANNOTATION_CSV_SCHEMA = "Name string, Bbox string, Class string"
+
+
+def read_annotation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw annotation export ``Name,Bbox,Class`` (``Bbox`` is one quoted field with commas).
+
+    Columns are read as text with a declared schema and renamed to ``name, bbox, label``;
+    ``label`` becomes an integer only where the text is one, so bad rows reach the quarantine
+    instead of failing the read.  An unnamed index column, when the export has one, is kept as
+    ``row_index`` so box order can follow the export.
+    """
+    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    index = [c for c in raw.columns if c in ("", "_c0", "Unnamed: 0")]
+    out = raw.select(F.col("Name").alias("name"), F.col("Bbox").alias("bbox"),
+                     F.trim(F.col("Class")).try_cast("int").alias("label"),
+                     *[F.col(c).try_cast("bigint").alias("row_index") for c in index[:1]])
+    return out

@@ -77,3 +77,12 @@ def test_checkpoint_folder_parses(spark, tmp_out):
     parsed = ck.mark_best(ck.parse_checkpoint_names(src.read_checkpoint_folder(spark, os.path.join(tmp_out, "experiments"))))
     rows = {os.path.basename(r.path): r.keep for r in parsed.collect()}
     assert rows == {"best_model#384#vit#split#0.5.pth": False, "best_model#384#vit#split#0.7.pth": True}
+
+
+def test_annotation_csv_keeps_bbox_commas(spark, tmp_out):
+    path = os.path.join(tmp_out, "ann.csv")
+    with open(path, "w") as fh:
+        fh.write(',Name,Bbox,Class\n0,a.jpg,"0.5,0.5,0.2,0.1",1\n1,b.jpg,"0.1, 0.2,0.3,0.4",0\n2,c.jpg,nan,x\n')
+    rows = src.read_annotation_csv(spark, path).orderBy("row_index").collect()
+    assert [(r.name, r.bbox, r.label, r.row_index) for r in rows] == [
+        ("a.jpg", "0.5,0.5,0.2,0.1", 1, 0), ("b.jpg", "0.1, 0.2,0.3,0.4", 0, 1), ("c.jpg", "nan", None, 2)]

@@ -117,3 +117,12 @@ def test_approximate_pairs_are_true_and_recall(spark, mid_dir):
     assert all(r.distance <= 0.3 + 1e-9 for r in approx)
     assert all(abs(exact[(r.a, r.b)] - r.distance) < 1e-9 for r in approx if (r.a, r.b) in exact)
     assert len(set(keys) & set(exact)) >= 0.9 * len(exact)
+
+
+def test_running_mean_restarts_at_window_size(spark):
+    from phototriage.operators.metrics import running_mean_with_reset
+    rows = [("r", 0, i, v, n) for i, (v, n) in enumerate([(1.0, 2), (3.0, 2), (5.0, 1), (7.0, 3), (9.0, 1)])]
+    df = spark.createDataFrame(rows, "run string, epoch int, seq bigint, value double, n bigint")
+    got = {r.seq: r.running_mean for r in running_mean_with_reset(df, 4).collect()}
+    # Σn reaches 4 after the second row, so the third row starts a new window.
+    assert got == {0: 1.0, 1: 2.0, 2: 5.0, 3: 6.5, 4: 9.0}
