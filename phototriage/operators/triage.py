@@ -43,16 +43,18 @@ def latest_photo_per_key(photos: DataFrame, keys: list[str] | tuple[str, ...] =
 
 
 def attach_kept_boxes(photos: DataFrame, detections: DataFrame, *, iou: float = 0.7,
-                      min_conf: float = 0.25, max_boxes: int = 300) -> DataFrame:
+                      min_conf: float = 0.25, max_boxes: int = 300,
+                      carry: tuple[str, ...] = ("logit_a", "logit_b")) -> DataFrame:
     """Every photo row with ``kept``, its surviving boxes in kept order (possibly empty).
 
     Detections are first restricted to the selected photos (a semi join on ``photo_id``), then
     grouped per photo for suppression; the grouped boxes join back to the photo rows on the same
     key, so the detections shuffle once.
     """
-    wanted = detections.join(photos.select("photo_id").distinct(), "photo_id", "left_semi")
+    needed = ["photo_id", "det_id", "fx1", "fy1", "fx2", "fy2", "conf", "detected_at", *carry]
+    wanted = detections.select(*needed).join(photos.select("photo_id").distinct(), "photo_id", "left_semi")
     kept = suppress_per_group(wanted, ["photo_id"], iou=iou, min_conf=min_conf,
-                              max_boxes=max_boxes, carry=("logit_a", "logit_b"))
+                              max_boxes=max_boxes, carry=carry)
     joined = photos.join(kept, "photo_id", "left")
     empty = F.array().cast(kept.schema["kept"].dataType)
     return joined.withColumn("kept", F.coalesce(F.col("kept"), empty))
@@ -87,11 +89,15 @@ def review(photos: DataFrame, detections: DataFrame, *, dedupe_keys=("name",),
            min_w: int = 128, min_h: int = 128, keep=("name", "photo_id"),
            readable_first: bool = False) -> DataFrame:
     """The review screen's triage of a set of photos: one row per kept photo."""
-    chosen = readable(photos) if readable_first else photos
+    # Only the columns the result needs travel through the reduction, so the scan reads no more.
+    needed = list(dict.fromkeys([*dedupe_keys, *keep, "photo_id", "width", "height", "received_at"]))
+    chosen = photos.select(*needed)
+    chosen = readable(chosen) if readable_first else chosen
     chosen = latest_photo_per_key(chosen, list(dedupe_keys))
     if not readable_first:
         chosen = readable(chosen)
-    boxed = attach_kept_boxes(chosen, detections, iou=iou, min_conf=min_conf, max_boxes=max_boxes)
+    boxed = attach_kept_boxes(chosen, detections, iou=iou, min_conf=min_conf, max_boxes=max_boxes,
+                              carry=("logit_a",))
     return nest_results(boxed, min_w=min_w, min_h=min_h, keep=tuple(keep))
 
 

@@ -33,7 +33,8 @@ def review_uploads(spark: SparkSession, data_dir: str, min_w: int = 128, min_h:
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest uploads that cannot be decoded, with the reason they are left out of triage."""
     photos, _ = _tables(spark, data_dir)
-    latest = tr.latest_photo_per_key(tr.uploads(photos), ["name"])
+    uploads = tr.uploads(photos).select("name", "photo_id", "folder", "width", "height", "received_at")
+    latest = tr.latest_photo_per_key(uploads, ["name"])
     bad = latest.filter(F.col("width").isNull() | F.col("height").isNull())
     return bad.select("photo_id", "folder", "name", F.lit("undecodable").alias("reason"))
 
@@ -46,8 +47,9 @@ def triage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded photos in which the detector kept no box."""
     photos, detections = _tables(spark, data_dir)
-    chosen = tr.readable(tr.latest_photo_per_key(tr.uploads(photos), ["name"]))
-    boxed = tr.attach_kept_boxes(chosen, detections)
+    uploads = tr.uploads(photos).select("name", "photo_id", "folder", "width", "height", "received_at")
+    chosen = tr.readable(tr.latest_photo_per_key(uploads, ["name"]))
+    boxed = tr.attach_kept_boxes(chosen, detections, carry=())
     return boxed.filter(F.size("kept") == 0).select("name", "photo_id", "folder")
 
 
@@ -71,8 +73,9 @@ def triage_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_rule_sweep(spark: SparkSession, data_dir: str, sizes=SIZE_CHOICES) -> DataFrame:
     """Triage counts for each minimum box size a reviewer can choose, in one scan."""
     photos, detections = _tables(spark, data_dir)
-    chosen = tr.readable(tr.latest_photo_per_key(tr.uploads(photos), ["name"]))
-    boxed = tr.attach_kept_boxes(chosen, detections)
+    uploads = tr.uploads(photos).select("name", "photo_id", "width", "height", "received_at")
+    chosen = tr.readable(tr.latest_photo_per_key(uploads, ["name"]))
+    boxed = tr.attach_kept_boxes(chosen, detections, carry=("logit_a",))
     per_box = boxed.select(F.size("kept").alias("n_kept"), F.explode_outer("kept").alias("b"))
     side = F.least(F.col("b.fx2").cast("int") - F.col("b.fx1").cast("int"),
                    F.col("b.fy2").cast("int") - F.col("b.fy1").cast("int"))
@@ -153,7 +156,7 @@ def suppress_overlaps(spark: SparkSession, data_dir: str, iou: float = 0.3,
 def _folder_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept boxes of every readable annotated-folder photo, one row per box with its position."""
     photos, detections = _tables(spark, data_dir)
-    chosen = tr.readable(photos.filter(F.col("folder") == "images"))
+    chosen = tr.readable(photos.filter(F.col("folder") == "images").select("photo_id", "name", "width", "height"))
     boxed = tr.attach_kept_boxes(chosen, detections)
     return boxed.select("photo_id", "name", "width", "height",
                         F.posexplode("kept").alias("box_idx", "b"))
