@@ -42,8 +42,9 @@ def unit_normalise(vectors: DataFrame, dim: int = DIM) -> DataFrame:
     aggregation, reduced map-side, so a photo stored many times never lands whole in one task.
     """
     usable = vectors.filter(vector_problem(F.col("vec"), dim).isNull())
-    newest_first = F.struct((-F.unix_micros(F.col("computed_at").cast("timestamp"))).alias("t"),
-                            F.col("model").alias("m"))
+    # Microseconds since the epoch, computed on the zone-free value (no session time zone).
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', computed_at)")
+    newest_first = F.struct((-micros).alias("t"), F.col("model").alias("m"))
     latest = usable.groupBy("photo_id").agg(F.min_by("vec", newest_first).alias("vec"))
     norm = l2_norm(F.col("vec"))
     return latest.select("photo_id", F.transform("vec", lambda x: x.cast("double") / norm).alias("vec"))
