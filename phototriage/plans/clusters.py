@@ -321,3 +321,49 @@ SELECT d.photo_id, p.folder || '/' || p.name AS source,
        'clusters/' || CAST(d.cluster AS VARCHAR) || '/' || p.name AS target
 FROM dbscan d JOIN photos p USING (photo_id)
 """
+
+
+_THRESHOLD_CTES = """
+, t_nodes AS (SELECT photo_id FROM nodes),
+t_edges AS (
+  SELECT a.photo_id AS a, b.photo_id AS b FROM nodes a JOIN nodes b ON a.photo_id < b.photo_id
+  WHERE list_dot_product(a.vec, b.vec) >= 0.955),
+t_both AS (SELECT a, b FROM t_edges UNION ALL SELECT b, a FROM t_edges),
+t_reach(node, root) AS (
+  SELECT photo_id, photo_id FROM t_nodes
+  UNION
+  SELECT w.b, r.root FROM t_reach r JOIN t_both w ON r.node = w.a),
+t_cluster AS (SELECT node AS photo_id, min(root) AS cluster FROM t_reach GROUP BY node),
+t_rows AS (
+  SELECT v.name, v.box_idx, CAST(coalesce(t.cluster, v.photo_id) AS BIGINT) AS cluster
+  FROM valid v LEFT JOIN t_cluster t USING (photo_id)),
+t_sizes AS (SELECT cluster, count(*) AS size FROM t_rows GROUP BY cluster),
+t_order AS (
+  SELECT cluster, coalesce(sum(size) OVER (ORDER BY size, cluster ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING), 0) AS before
+  FROM t_sizes),
+t_val AS (
+  SELECT DISTINCT name FROM t_rows
+  WHERE cluster IN (SELECT cluster FROM t_order WHERE before < trunc(0.2 * (SELECT count(*) FROM t_rows))))
+"""
+
+THRESHOLD_CLUSTER_SPLIT_SQL = _dataset_ctes() + _THRESHOLD_CTES + """
+SELECT name, box_idx, cluster,
+       CASE WHEN name IN (SELECT name FROM t_val) THEN 'val' ELSE 'train' END AS split_threshold
+FROM t_rows
+"""
+
+SPLIT_LEAKAGE_CHECK_SQL = _dataset_ctes() + _THRESHOLD_CTES + """
+, joined AS (SELECT d.*, t.cluster AS t_cluster FROM dataset d JOIN t_cluster t USING (photo_id)),
+sides AS (
+  SELECT 'split' AS split_col, t_cluster AS cluster,
+         sum(CASE WHEN split = 'train' THEN 1 ELSE 0 END)::BIGINT AS n_train,
+         sum(CASE WHEN split = 'val' THEN 1 ELSE 0 END)::BIGINT AS n_val
+  FROM joined GROUP BY t_cluster
+  UNION ALL
+  SELECT 'split_dbscan', t_cluster,
+         sum(CASE WHEN split_dbscan = 'train' THEN 1 ELSE 0 END)::BIGINT,
+         sum(CASE WHEN split_dbscan = 'val' THEN 1 ELSE 0 END)::BIGINT
+  FROM joined GROUP BY t_cluster)
+SELECT split_col, cluster, n_train, n_val FROM sides WHERE n_train > 0 AND n_val > 0
+"""

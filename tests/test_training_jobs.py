@@ -126,3 +126,17 @@ def test_running_mean_restarts_at_window_size(spark):
     got = {r.seq: r.running_mean for r in running_mean_with_reset(df, 4).collect()}
     # Σn reaches 4 after the second row, so the third row starts a new window.
     assert got == {0: 1.0, 1: 2.0, 2: 5.0, 3: 6.5, 4: 9.0}
+
+
+def test_projection_matches_numpy_pca(spark, small_dir):
+    z = clusters.standardise_vectors(spark, small_dir).toPandas().sort_values("photo_id")
+    got = clusters.project_vectors(spark, small_dir).toPandas().sort_values("photo_id")
+    x = np.stack(z.z.to_numpy())
+    cov = np.cov(x, rowvar=False, bias=False)
+    vals, vecs = np.linalg.eigh(cov)
+    top = vecs[:, np.argsort(vals)[::-1][:2]]
+    want = x @ top
+    for k, col in enumerate(("pc1", "pc2")):
+        g = got[col].to_numpy()
+        sign = 1.0 if np.dot(g, want[:, k]) >= 0 else -1.0
+        assert np.allclose(g, sign * want[:, k], atol=1e-6)
