@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from phototriage.functions.keyed import keyed_flag, keyed_uniform
 
 OCV_8UC3 = 16
-IMAGE_FIELDS = ("origin", "height", "width", "nChannels", "mode", "data")
 # Output batches are cut at this many bytes of pixels, so a batch of large images or tensors
 # never exceeds what one Arrow buffer holds.
 MAX_BATCH_BYTES = 64 << 20
