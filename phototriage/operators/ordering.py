@@ -21,15 +21,21 @@ MAX_SAMPLE = 4096
 
 
 def _bucket_expr(key: Column, bounds: list, key_type) -> Column:
-    """Index of the range bucket of ``key``: the number of bounds strictly below it."""
-    if not bounds:
-        return F.lit(0)
-    total = None
-    for b in bounds:
-        lit = F.struct(*[F.lit(v) for v in b]) if isinstance(b, tuple) else F.lit(b)
-        term = F.when(key > lit.cast(key_type), 1).otherwise(0)
-        total = term if total is None else total + term
-    return total
+    """Index of the range bucket of ``key``: the number of bounds strictly below it.
+
+    A balanced tree of comparisons, so each row makes about log2(len(bounds)) of them.
+    """
+    lits = [(F.struct(*[F.lit(v) for v in b]) if isinstance(b, tuple) else F.lit(b)).cast(key_type)
+            for b in bounds]
+
+    def count_below(lo: int, hi: int) -> Column:
+        # Bounds lo..hi-1 are candidates; every bound before lo is below the key.
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > lits[mid], count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
+
+    return count_below(0, len(lits))
 
 
 def _order_struct(order_cols: list[Column | str]) -> Column:
