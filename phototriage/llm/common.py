@@ -6,9 +6,11 @@ cuts UTF-8 text at exactly these characters, so words are handled as UTF-8 bytes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from phototriage.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 # Text handed to NumPy at once: its working arrays take some tens of bytes for each text byte.
 BLOCK_BYTES = 1 << 20
-# Rows of one slice of a table whose running sums one task computes.
-SLICE_ROWS = 50_000
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -34,7 +34,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
 def text_blocks(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts hold about ``max_bytes`` (one longer text is a slice alone)."""
     start, held = 0, 0
-    for i, n in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
+    for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
         if held and held + (n or 0) > max_bytes:
             yield batch.slice(start, i - start)
             start, held = i, 0
@@ -72,11 +72,11 @@ def running_start(df: DataFrame, group: str, order: list[str], weight: str, out:
 
     A group may hold most of the table, so it is cut into slices by a hash of the order
     columns; a window runs inside each slice, and the slices' totals give its start.  The order
-    is by slice, then by ``order``: fixed by the rows alone, whatever the partitioning.  ``rows``
-    is the table's row count; ``group`` must not be null.
+    is by slice, then by ``order``: fixed by the rows alone, whatever the partitioning.  With as
+    many slices as the root of ``rows``, the table's row count, no task has more than a few times
+    that many rows of one group.  ``group`` must not be null.
     """
-    n = max(1, -(-rows // SLICE_ROWS))
-    df = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(n)).cast("int"))
+    df = df.withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(max(1, math.isqrt(rows)))).cast("int"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = df.groupBy(group, "_slice").agg(F.sum(weight).alias("_sum")).select(
         group, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
