@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -98,37 +99,52 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np.n
     return np.array(placements, np.int64).reshape(-1, len(PLACEMENT)), used
 
 
-class WordIds:
-    """Ids of texts, as little-endian unsigned 32-bit numbers, by way of their words' ids.
+class WordIds(dict):
+    """Ids of texts, as unsigned 32-bit numbers (little-endian, like the machines), by way of their words' ids.
 
-    The tokenizer never joins characters across ASCII white space, nor Latin letters
-    with the marks below, so a text's ids are those of its parts in turn.  Each part is encoded when
-    it first turns up; at ``MOST_WORDS`` parts the store starts afresh.
+    The tokenizer never joins characters across ASCII white space, nor Latin letters with the marks
+    below, so a text's ids are those of its words in turn, and a word's are those of its letters and
+    of the marks at its end.  Each word is encoded when it first turns up; at ``MOST_WORDS`` words
+    the store starts afresh.  Keys are words as UTF-8.
     """
 
-    MOST_WORDS = 800_000
+    MOST_WORDS = 1_000_000
     MARKS = ".,;:!?%*&$#|"
 
     def __init__(self, tokenizer):
-        self.tokenizer, self.known = tokenizer, {}  # text parts as str, whole words as bytes
-
-    def _learn(self, parts: set[str]) -> None:
-        new = list(parts - self.known.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.tokenizer, self.merges = tokenizer, tokenizer.model.tokenize
+        self.stems: dict[str, bytes] = {"": b""}
+        # How the tokenizer spells accented letters before it merges.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(128, 256) if chr(c).isalpha()}
+
+    def _plain(self, text: str) -> bytes:
+        """Ids of any text, by all steps of the tokenizer."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, raw: bytes) -> bytes:
+        self[raw] = ids = self._word(raw.decode())
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        stem = word.rstrip(self.MARKS)
+        if not (stem.isalpha() and max(stem) < "\u0100"):
+            return self._plain(word)
+        marks, stem = word[len(stem):], stem.lower()
+        if stem not in self.stems:
+            self.stems[stem] = array("I", [t.id for t in self.merges(stem.translate(self.spelling))]).tobytes()
+        if marks not in self.stems:
+            self.stems[marks] = self._plain(marks)
+        return self.stems[stem] + self.stems[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.MOST_WORDS:
-            self.known = {}
-        split = [t.encode().split() for t in texts]
-        cut = {}
-        for raw in set().union(*split) - self.known.keys():
-            word = raw.decode()
-            stem = word.rstrip(self.MARKS)
-            cut[raw] = (stem.lower() if stem.isascii() else stem, word[len(stem):]) if stem.isalpha() and max(stem) < "\u0100" else (word, "")
-        self._learn({part for parts in cut.values() for part in parts})
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in cut.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self) > self.MOST_WORDS:
+            self.clear()
+            self.stems = {"": b""}
+        return [b"".join(map(self.__getitem__, t.encode().split())) for t in texts]
 
 
 @lru_cache(maxsize=2)
