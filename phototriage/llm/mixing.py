@@ -155,7 +155,8 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
     low = F.greatest(F.lit(0), F.col("block") * block - F.col("start"))
     high = F.least("size", F.col("block") * block + F.col("part") - F.col("start"))
-    ranges = spans.join(drawn_blocks(spark, sizes, words, block, seed), ["source_no", "block"]).withColumn(
+    # The drawn blocks grow with the input, which Spark can't tell from the short range they start from.
+    ranges = spans.join(drawn_blocks(spark, sizes, words, block, seed).hint("merge"), ["source_no", "block"]).withColumn(
         "low", low).withColumn("high", high).filter("high > low")
     row = ["id_key", "text_key", "source_no", "start"]
     taken = ranges.groupBy(*row).agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
