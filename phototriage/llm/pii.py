@@ -187,7 +187,8 @@ def replace_personal_data(docs: DataFrame, *, key: str, id_col: str = "doc_id",
     spelt = spelt.withColumn("new", F.concat("cue", F.array_join("s.surrogate", " ")))
     maps = materialise(spelt.groupBy("id_key", "text_key").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("new")), "replacements")
-    joined = rows.join(maps, ["id_key", "text_key"], "left")
+    # Texts move to their replacements at any size: looking for entities once more costs more.
+    joined = rows.join(maps.hint("merge"), ["id_key", "text_key"], "left")
     gaps = F.split("text", ENTITY, -1)
     ends = F.transform(entities(F.col("text")), lambda e: F.col("new")[e])
     text = F.array_join(F.zip_with(gaps, ends, lambda gap, end: F.concat(gap, F.coalesce(end, F.lit("")))), "")
