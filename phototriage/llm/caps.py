@@ -28,7 +28,8 @@ from phototriage.operators.components import component_roots
 
 THRESHOLD = 0.9
 CAP_ROWS = 32
-SHARED = 32
+SHARED = 38
+CODES = 4
 # Vectors of one cap that a task compares at once; fuller caps are cut into more groups.
 GROUP_ROWS = 2048
 
@@ -45,19 +46,29 @@ class CapCode:
         density = np.exp(-steps ** 2 / 2) / sqrt(2 * pi)
         second = [1 - normal.cdf((height - threshold * s) / sqrt(1 - threshold ** 2)) for s in steps]
         both = float(np.sum(density * np.array(second)) * (steps[1] - steps[0]))
-        self.size = ceil(sqrt(SHARED / both))
+        # Directions of one code are alike in parts; several codes make the number of shared caps even.
+        self.size = ceil(sqrt(SHARED / CODES / both))
         rng = np.random.default_rng(seed)
-        self.turn = np.linalg.qr(rng.standard_normal((dims, dims)))[0]
         self.halves = [slice(0, dims // 2), slice(dims // 2, dims)]
-        self.codes = [rng.standard_normal((self.size, h.stop - h.start), np.float32) for h in self.halves]
-        if dims >= 16:  # equal lengths spread the caps more evenly; with few coordinates they'd miss the height
-            self.codes = [c * sqrt(c.shape[1]) / np.linalg.norm(c, axis=1, keepdims=True) for c in self.codes]
         self.height = height
+        self.codes = [self._draw(rng, dims) for _ in range(CODES)]
+
+    def _draw(self, rng: np.random.Generator, dims: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """A random rotation and the short vectors for each half of the turned coordinates."""
+        turn = np.linalg.qr(rng.standard_normal((dims, dims)))[0]
+        parts = [rng.standard_normal((self.size, h.stop - h.start), np.float32) for h in self.halves]
+        if dims >= 16:  # equal lengths spread the caps more evenly; with few coordinates they'd miss the height
+            parts = [c * np.float32(sqrt(c.shape[1])) / np.linalg.norm(c, axis=1, keepdims=True) for c in parts]
+        return turn, parts
 
     def caps(self, x: np.ndarray) -> list[np.ndarray]:
         """Numbers of the caps that hold each row of ``x`` (length 1), ascending."""
-        x = (x @ self.turn).astype(np.float32)
-        a, b = (x[:, h] @ c.T for h, c in zip(self.halves, self.codes))
+        found = [self._caps_of_code(x, *code) for code in self.codes]
+        return [np.concatenate([c + k * self.size ** 2 for k, c in enumerate(caps)]) for caps in zip(*found)]
+
+    def _caps_of_code(self, x: np.ndarray, turn: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+        x = (x @ turn).astype(np.float32)
+        a, b = (x[:, h] @ c.T for h, c in zip(self.halves, parts))
         order = np.argsort(-b, axis=1)
         found = []
         for scores, other, by in zip(a, b, order):
@@ -75,11 +86,11 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links_of_cap(cap: int, x: np.ndarray, copies: np.ndarray, caps: list[np.ndarray], own: np.ndarray, split: bool,
+def _links_of_cap(x: np.ndarray, copies: np.ndarray, earlier: list[np.ndarray], own: np.ndarray, split: bool,
                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """How many vectors each row links with in this cap, and the first row reachable over these links.
 
-    Left out are pairs that share an earlier cap and, in a group of two parts, pairs of one part.
+    ``earlier`` has the caps before this one that hold each row.  Left out are pairs that share one and, in a group of two parts, pairs of one part.
     """
     near = x @ x.T >= threshold
     np.fill_diagonal(near, False)
@@ -87,11 +98,11 @@ def _links_of_cap(cap: int, x: np.ndarray, copies: np.ndarray, caps: list[np.nda
         near &= own[:, None] != own[None, :]
     if near.any():
         rows = np.flatnonzero(near.any(axis=1))
-        earlier = [caps[i][caps[i] < cap] for i in rows]
-        numbers, at = np.unique(np.concatenate(earlier), return_inverse=True)
+        shared = [earlier[i] for i in rows]
+        numbers, at = np.unique(np.concatenate(shared), return_inverse=True)
         if len(numbers):
             held = np.zeros((len(rows), len(numbers)), np.float32)
-            held[np.repeat(np.arange(len(rows)), [len(e) for e in earlier]), at] = 1
+            held[np.repeat(np.arange(len(rows)), [len(e) for e in shared]), at] = 1
             near[np.ix_(rows, rows)] &= held @ held.T == 0
     first = np.arange(len(x))
     rows = np.flatnonzero(near.any(axis=1))
@@ -117,10 +128,10 @@ def vector_links(vectors: DataFrame, n: int, dims: int, threshold: float) -> Dat
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
                 caps = code.caps(unit_vectors(part.column("vec")))
                 rows = pa.array(np.repeat(np.arange(part.num_rows), [len(c) for c in caps]))
-                lists = pa.array([c.tolist() for c in caps], pa.list_(pa.int64()))
+                earlier = pa.array([c[:k] for c in caps for k in range(len(c))], pa.list_(pa.int64()))
                 flat = np.concatenate(caps) if caps else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([*part.take(rows).columns, pa.array(flat.astype(np.int64)), lists.take(rows)],
-                                                 names=["node", "copies", "vec", "cap", "caps"])
+                yield pa.RecordBatch.from_arrays([*part.take(rows).columns, pa.array(flat.astype(np.int64)), earlier],
+                                                 names=["node", "copies", "vec", "cap", "earlier"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -140,9 +151,9 @@ def vector_links(vectors: DataFrame, n: int, dims: int, threshold: float) -> Dat
                 if end - start > 1:
                     group = held.slice(start, end - start).combine_chunks()
                     node, own, copies = (group.column(c).to_numpy() for c in ("node", "own", "copies"))
-                    caps = [np.asarray(v) for v in group.column("caps").to_pylist()]
-                    links, first = _links_of_cap(int(cap[start]), unit_vectors(group.column("vec").combine_chunks()),
-                                                 copies, caps, own, len(set(divmod(int(part[start]), 1 << 20))) > 1, threshold)
+                    earlier = [np.asarray(v, np.int64) for v in group.column("earlier").to_pylist()]
+                    links, first = _links_of_cap(unit_vectors(group.column("vec").combine_chunks()), copies, earlier, own,
+                                                 len(set(divmod(int(part[start]), 1 << 20))) > 1, threshold)
                     some = links > 0
                     out.append((node[some], node[first[some]], links[some]))
                 start = end
@@ -152,7 +163,7 @@ def vector_links(vectors: DataFrame, n: int, dims: int, threshold: float) -> Dat
                                                  names=["node", "other", "links"])
 
     placed = materialise(vectors.mapInArrow(
-        place, "node bigint, copies bigint, vec array<float>, cap bigint, caps array<bigint>"), "caps")
+        place, "node bigint, copies bigint, vec array<float>, cap bigint, earlier array<bigint>"), "caps")
     sizes = placed.groupBy("cap").count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP_ROWS).cast("int"))
     grouped = placed.join(sizes.drop("count"), "cap").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     grouped = grouped.withColumn("part", F.explode(F.expr(
