@@ -30,7 +30,8 @@ def bbox_is_valid(bbox: Column) -> Column:
     parts = F.split(bbox, ",", -1)
     ok = bbox.isNotNull() & (F.size(parts) == 4)
     for field in bbox_fields(bbox):
-        ok = ok & F.coalesce(field.rlike(DECIMAL_PATTERN), F.lit(False))
+        finite = F.abs(field.try_cast("double")) < F.lit(float("inf"))
+        ok = ok & F.coalesce(field.rlike(DECIMAL_PATTERN) & finite, F.lit(False))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -120,5 +121,5 @@ def iou_expr(a: Column, b: Column) -> Column:
 
 
 def _trunc_int(c: Column) -> Column:
-    """Truncate a double toward zero to an int (Spark's cast truncates)."""
-    return c.cast("double").cast("int")
+    """Truncate a double toward zero to an int (Spark's cast truncates); null beyond the range of an int."""
+    return c.cast("double").try_cast("int")

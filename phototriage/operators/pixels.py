@@ -257,14 +257,20 @@ def _prepare(arr: np.ndarray, size: int, then_size: int | None = None) -> np.nda
 
 
 def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name", "box_idx"),
-                   col: str = "crop", then_size: int | None = None) -> DataFrame:
+                   col: str = "crop", then_size: int | None = None, means: bool = False) -> DataFrame:
     """Model inputs: each crop resized to ``size x size``, scaled to [-1, 1], RGB channel first.
 
     ``tensor`` holds the float32 values in ``3 x size x size`` order; ``size`` records the side.
-    Empty crops give no tensor (they belong in the crop quarantine).
+    Empty crops give no tensor (they belong in the crop quarantine).  With ``means`` each tensor
+    stays in its task, and ``n_bytes`` and ``mean`` describe it instead.
     """
     work = _flat(crops.select(*keys, col), col, "img")
     schema = T.StructType([crops.schema[k] for k in keys] + [T.StructField("tensor", T.BinaryType())])
+    if means:
+        schema = T.StructType([*schema.fields[:-1], T.StructField("n_bytes", T.IntegerType()), T.StructField("mean", T.DoubleType())])
+
+    def describe(tensor: bytes | None) -> tuple:
+        return (len(tensor), float(np.frombuffer(tensor, np.float32).mean(dtype=np.float64))) if tensor else (None, None)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -273,9 +279,13 @@ def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name",
                 h, w, c = int(r["img_height"]), int(r["img_width"]), int(r["img_nChannels"])
                 for k in keys:
                     out[k].append(r[k])
-                out["tensor"].append(_prepare(_as_array(r["img_data"], h, w, c), size, then_size).tobytes()
-                                     if h and w else None)
-                n_bytes += len(out["tensor"][-1] or b"")
+                tensor = _prepare(_as_array(r["img_data"], h, w, c), size, then_size).tobytes() if h and w else None
+                if means:
+                    for name, value in zip(("n_bytes", "mean"), describe(tensor)):
+                        out[name].append(value)
+                    continue
+                out["tensor"].append(tensor)
+                n_bytes += len(tensor or b"")
                 if n_bytes >= MAX_BATCH_BYTES:
                     yield pd.DataFrame(out, columns=schema.fieldNames())
                     out, n_bytes = {k: [] for k in schema.fieldNames()}, 0

@@ -6,6 +6,9 @@ import math
 
 import numpy as np
 import pandas as pd
+from phototriage.functions import boxes
+from phototriage.operators import metrics
+from phototriage.sinks.files import write_csv
 from pyspark.sql import functions as F
 
 from phototriage.plans import clusters, evaluation, heads, samples, training
@@ -140,3 +143,24 @@ def test_projection_matches_numpy_pca(spark, small_dir):
         g = got[col].to_numpy()
         sign = 1.0 if np.dot(g, want[:, k]) >= 0 else -1.0
         assert np.allclose(g, sign * want[:, k], atol=1e-6)
+
+
+def test_nan_score_is_no_score(spark):
+    rows = [("a", 0, 0.5), ("a", 1, float("nan")), ("a", 2, 0.6), ("a", 3, None), ("a", 4, 0.6)]
+    flags = metrics.improvement_flags(spark.createDataFrame(rows, "run string, epoch int, f1 double"), "f1").sort("epoch")
+    assert [r.improved for r in flags.collect()] == [True, False, True, False, False]
+
+
+def test_numbers_beyond_range_do_not_stop_a_job(spark):
+    rows = spark.createDataFrame([("1e999,0.5,0.1,0.1",), ("1e12,0.5,0.1,0.1",), ("0.5,0.5,0.2,0.2",)], "bbox string")
+    size = F.lit(100)
+    found = rows.select(boxes.bbox_is_valid(F.col("bbox")).alias("ok"),
+                        boxes.corners_from_centre(*boxes.parse_bbox(F.col("bbox")), size, size)[0].alias("x1")).collect()
+    assert [tuple(r) for r in found] == [(False, None), (True, None), (True, 40)]
+
+
+def test_csv_names_survive(spark, tmp_out):
+    names = [" a.jpg ", 'b "x".jpg', "c,d.jpg"]
+    write_csv(spark.createDataFrame([(n, "1") for n in names], "name string, bbox string"), f"{tmp_out}/csv")
+    back = spark.read.options(header=True, escape='"').csv(f"{tmp_out}/csv")
+    assert sorted(r.name for r in back.collect()) == sorted(names)
