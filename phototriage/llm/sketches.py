@@ -20,7 +20,7 @@ from phototriage.llm.substrings import RunHasher, word_hashes
 
 SHINGLE_WORDS = 5
 KEEP_ONE_IN = 8
-RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 
 
@@ -38,7 +38,7 @@ def sketch_texts(texts: list[str], shingle_words: int = SHINGLE_WORDS, keep_one_
     low = hashes < np.uint64((1 << 64) // keep_one_in)
     kept = np.split(hashes[low], np.cumsum(np.bincount(owner[low], minlength=len(texts)))[:-1])
     ends = np.cumsum(shingles)
-    return [np.unique(k if len(k) or not n else hashes[e - n:e].min(keepdims=True)) >> np.uint64(29)
+    return [np.unique(k if len(k) or not n else hashes[e - n:e].min(keepdims=True)) >> np.uint64(29) & np.uint64(0xFFFFFFFF)
             for k, n, e in zip(kept, shingles, ends)]
 
 
@@ -49,9 +49,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b)) / min(len(np.unique(a)), len(np.unique(b)))
 
 
-def as_text(sketch: np.ndarray) -> str:
-    """Eight or nine hexadecimal digits for each hash, in order, a blank between them."""
-    return " ".join(f"{h:08x}" for h in sketch.tolist())
+def as_bytes(sketch: np.ndarray) -> bytes:
+    """Four bytes for each hash, in order."""
+    return sketch.astype(">u4").tobytes()
 
 
 def edited(text: str, following: str) -> str:
@@ -67,7 +67,7 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
     return {
         "doc_id": ids[:-1], "n_chars": [len(t) for t in texts[:-1]],
         "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in new],
-        "fingerprint": [as_text(s) for s in own[:-1]], "edited_fingerprint": [as_text(s) for s in other],
+        "fingerprint": [as_bytes(s) for s in own[:-1]], "edited_fingerprint": [as_bytes(s) for s in other],
         "near_edited": [likeness(a, b) for a, b in zip(own, other)],
         "near_next": [likeness(a, b) for a, b in zip(own, own[1:])],
     }
@@ -75,7 +75,7 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
 
 def _rows(columns: dict[str, list], edge: str | None, keys: list[tuple], texts: list[str]) -> pa.RecordBatch:
     n = len(columns["doc_id"]) if columns else len(keys)
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     names = [f.split()[0] for f in RESULT.split(", ")]
     arrays = [pa.array(columns[c] if columns else [None] * n, t) for c, t in zip(names, types)]
     id_, id_key, text_key = zip(*keys) if keys else ([None] * n,) * 3
@@ -130,7 +130,9 @@ def fingerprint_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                 yield _rows(_compare([r["id"], None], [r["text"], r["following"]]), None, [], []).select(range(7))
 
     names = [f.split()[0] for f in RESULT.split(", ")]
-    return found.filter("edge is null").select(*names).unionByName(seams.mapInArrow(close, RESULT))
+    whole = found.filter("edge is null").select(*names).unionByName(seams.mapInArrow(close, RESULT))
+    # Eight hexadecimal digits for each hash.
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark, data_dir: str) -> DataFrame:
