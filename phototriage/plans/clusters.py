@@ -15,6 +15,7 @@ from phototriage.operators import splits
 from phototriage.operators import vectors as vx
 from phototriage.operators.pairs import approx_pairs
 from phototriage.plans.dataset import annotation_pixels, random_image_split
+from phototriage.session import checkpoint_root
 from phototriage.sources.tables import read_table
 
 ANNOTATED_FOLDER = "images"
@@ -82,7 +83,9 @@ def _with_clusters(rows: DataFrame, clusters: DataFrame, missing) -> DataFrame:
 
 def _dbscan_split(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """``rows`` with ``cluster`` (-1 without one) and ``split_dbscan`` by whole clusters."""
-    with_c = _with_clusters(rows, dbscan_clusters(spark, data_dir), F.lit(cl.NOISE))
+    checkpoint_root(spark)
+    # The split reads its rows several times.
+    with_c = _with_clusters(rows, dbscan_clusters(spark, data_dir), F.lit(cl.NOISE)).checkpoint()
     return splits.cluster_split(with_c, "cluster", 0.2, out="split_dbscan")
 
 
@@ -95,7 +98,8 @@ def cluster_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_cluster_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotation rows split by whole similarity-threshold clusters; vector-less photos alone."""
     rows = annotation_pixels(spark, data_dir)
-    with_c = _with_clusters(rows, threshold_clusters(spark, data_dir), F.col("photo_id"))
+    checkpoint_root(spark)
+    with_c = _with_clusters(rows, threshold_clusters(spark, data_dir), F.col("photo_id")).checkpoint()
     out = splits.cluster_split(with_c, "cluster", 0.2, out="split_threshold")
     return out.select("name", "box_idx", "cluster", "split_threshold")
 
