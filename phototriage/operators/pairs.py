@@ -15,8 +15,11 @@
    unit one matrix product (NumPy straight over the Arrow columns) scores all its pairs and
    only pairs within the radius are emitted.
 
-**Approximate join.**  MLlib's bucketed random projection LSH, for collections where even the
-pruned exact join is too costly; every returned pair carries its exact distance.
+**Approximate join.**  Locality-sensitive hashing, for collections where even the pruned exact join is
+too costly.  A key joins the grid positions along several random directions, and vectors meet where
+they share the key of one of several tables.  The number of directions grows with the logarithm of the
+number of vectors, so a vector meets about as many strangers at any size.  Every returned pair
+carries its exact distance.
 """
 
 from __future__ import annotations
@@ -25,9 +28,8 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,17 +166,51 @@ def exact_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec
     return units.groupBy("u1", "u2").applyInArrow(_unit_pairs(radius), PAIR_SCHEMA)
 
 
+def _shared_chance(distance: float, width: float) -> float:
+    """Chance that two vectors ``distance`` apart fall between the same grid lines of a normal direction."""
+    reach = width / distance
+    return math.erf(reach / math.sqrt(2)) - math.sqrt(2 / math.pi) / reach * (1 - math.exp(-reach * reach / 2))
+
+
 def approx_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec_col: str = "vec",
-                 bucket_length: float | None = None, n_tables: int = 8, seed: int = 5) -> DataFrame:
-    """Pairs within ``radius`` found by random-projection LSH; exact distances, ``a < b``."""
-    feats = vecs.select(F.col(id_col).alias("id"), array_to_vector(F.col(vec_col).cast("array<double>")).alias("f"),
-                        F.col(vec_col).cast("array<double>").alias("vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="f", outputCol="h", numHashTables=n_tables,
-                                      bucketLength=bucket_length or max(radius * 2.0, 1e-6), seed=seed)
-    model = lsh.fit(feats)
-    joined = model.approxSimilarityJoin(feats, feats, radius, distCol="distance")
-    pairs = joined.select(F.col("datasetA.id").alias("a"), F.col("datasetB.id").alias("b"), "distance")
-    return pairs.filter(F.col("a") < F.col("b")).dropDuplicates(["a", "b"])
+                 recall: float = 0.9, strangers: int = 4, seed: int = 5) -> DataFrame:
+    """Pairs of unit vectors within ``radius`` by hashing: ``a, b, distance`` with ``a < b``.
+
+    A pair right at the radius is found with a chance of about ``recall``, closer ones more often.
+    Keys join so many directions that a vector meets about ``strangers`` orthogonal ones per table.
+    """
+    if radius <= 0:
+        raise ValueError("radius must be positive")
+    checkpoint_root(vecs.sparkSession)
+    base = vecs.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
+    size = base.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dims")).first()
+    if not size.n:
+        return base.sparkSession.createDataFrame([], "a bigint, b bigint, distance double")
+    width = 4.0 * radius
+    apart = _shared_chance(math.sqrt(2.0), width)
+    per_key = max(1, math.ceil(math.log(max(1.0, size.n / strangers)) / -math.log(apart)))
+    together = _shared_chance(radius, width) ** per_key
+    n_tables = max(1, math.ceil(math.log(1.0 - recall) / math.log1p(-together)))
+
+    @F.pandas_udf("array<bigint>")
+    def table_keys(vectors: pd.Series) -> pd.Series:
+        rng = np.random.default_rng(seed)
+        directions = rng.standard_normal((size.dims, n_tables * per_key))
+        starts = rng.uniform(0, width, n_tables * per_key)
+        mix = rng.integers(1, 1 << 62, per_key) | 1
+        cells = np.floor((np.stack(vectors.to_list()) @ directions + starts) / width).astype(np.int64)
+        return pd.Series(list((cells.reshape(len(vectors), n_tables, per_key) * mix).sum(axis=2)))
+
+    keyed = base.withColumn("keys", table_keys("vec")).checkpoint()
+    placed = keyed.select("id", "vec", "keys", F.posexplode("keys").alias("table", "key"))
+    a, b = placed.alias("a"), placed.alias("b")
+    met = a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
+    # A pair that shares several keys counts in the first of their tables alone.
+    first = F.array_position(F.zip_with("a.keys", "b.keys", lambda x, y: x == y), True) == F.col("a.table") + 1
+    gaps = F.zip_with("a.vec", "b.vec", lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+    return met.filter(first).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("distance")).filter(
+        F.col("distance") <= F.lit(float(radius)))
 
 
 def cosine_radius(min_cosine: float) -> float:
