@@ -7,33 +7,39 @@ buckets rather than a single-task window (:mod:`phototriage.operators.ordering`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phototriage.functions.boxes import float_corners_from_centre
-from phototriage.operators.evaluation import greedy_match_flags
+from phototriage.operators.evaluation import greedy_matches
 from phototriage.operators.ordering import with_running_sums, with_suffix_max
 from phototriage.operators.suppression import suppress_per_group
 from phototriage.plans.dataset import annotation_pixels
+from phototriage.plans.triage import folder_predictions
 from phototriage.sources.tables import read_table
 
 ANNOTATED_FOLDER = "images"
 
 
+def truth_boxes(truth: DataFrame) -> DataFrame:
+    """Per photo, the array ``truth`` of its hand-drawn boxes: float corners, ``idx`` and ``label``."""
+    fx1, fy1, fx2, fy2 = float_corners_from_centre(F.col("xc"), F.col("yc"), F.col("w"), F.col("h"),
+                                                   F.col("width"), F.col("height"))
+    box = F.struct(fx1.alias("fx1"), fy1.alias("fy1"), fx2.alias("fx2"), fy2.alias("fy2"),
+                   F.col("box_idx").alias("idx"), F.col("label").alias("label"))
+    return truth.groupBy("photo_id").agg(F.collect_list(box).alias("truth"))
+
+
 def matched_predictions(truth: DataFrame, detections: DataFrame, photos: DataFrame, *,
                         match_iou: float = 0.5, iou: float = 0.7, min_conf: float = 0.001,
                         max_boxes: int = 300) -> DataFrame:
     """Every kept prediction of the photos with ``tp``: whether it matched a truth box."""
     wanted = detections.join(photos.select("photo_id"), "photo_id", "left_semi")
     kept = suppress_per_group(wanted, ["photo_id"], iou=iou, min_conf=min_conf, max_boxes=max_boxes)
-    fx1, fy1, fx2, fy2 = float_corners_from_centre(F.col("xc"), F.col("yc"), F.col("w"), F.col("h"),
-                                                   F.col("width"), F.col("height"))
-    boxes = truth.select("photo_id", F.struct(fx1.alias("fx1"), fy1.alias("fy1"), fx2.alias("fx2"),
-                                              fy2.alias("fy2"), F.col("box_idx").alias("idx")).alias("t"))
-    per_photo = boxes.groupBy("photo_id").agg(F.collect_list("t").alias("truth"))
+    per_photo = truth_boxes(truth)
     joined = kept.join(per_photo, "photo_id", "left")
     truth_arr = F.coalesce(F.col("truth"), F.array().cast(per_photo.schema["truth"].dataType))
-    flags = greedy_match_flags(F.col("kept"), truth_arr, match_iou)
+    flags = F.transform(greedy_matches(F.col("kept"), truth_arr, match_iou), lambda i: i.isNotNull())
     pairs = joined.select("photo_id", F.arrays_zip(F.col("kept").alias("p"), flags.alias("tp")).alias("z"))
     return pairs.select("photo_id", F.explode("z").alias("z")).select(
         "photo_id", F.col("z.p.box_id").alias("det_id"), F.col("z.p.conf").alias("conf"),
@@ -73,3 +79,32 @@ def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     detections = read_table(spark, data_dir, "detections")
     matched = matched_predictions(truth, detections, photos).persist()
     return detection_scores(matched, truth.count())
+
+
+OUTCOMES = [(t, p) for t in ("good", "bad", "none") for p in ("good", "bad", "none") if (t, p) != ("none", "none")]
+
+
+def _class_name(label: Column) -> Column:
+    return F.when(label == 1, "good").when(label == 0, "bad").otherwise("none")
+
+
+def predictor_confusion(spark: SparkSession, data_dir: str, match_iou: float = 0.5) -> DataFrame:
+    """Boxes of the batch predictor against hand annotations: how many of each truth were judged
+    good or bad, missed (predicted 'none') or invented (truth 'none'); zero counts included."""
+    predicted = folder_predictions(spark, data_dir)
+    joined = predicted.join(truth_boxes(annotation_pixels(spark, data_dir)), "photo_id", "full")
+    arrays = joined.select(*[F.coalesce(F.col(c), F.array().cast(joined.schema[c].dataType)).alias(c)
+                             for c in ("kept", "truth")])
+    matched = arrays.withColumn("match", greedy_matches(F.col("kept"), F.col("truth"), match_iou))
+    judged = F.zip_with("kept", "match", lambda p, i: F.struct(
+        _class_name(F.get(F.filter("truth", lambda t: t["idx"] == i), 0)["label"]).alias("truth"),
+        _class_name(p["cls"]).alias("predicted")))
+    missed = F.transform(
+        F.filter("truth", lambda t: ~F.coalesce(F.array_contains("match", t["idx"]), F.lit(False))),
+        lambda t: F.struct(_class_name(t["label"]).alias("truth"), F.lit("none").alias("predicted")))
+    boxes = matched.select(F.explode(F.concat(judged, missed)).alias("b")).select("b.*")
+    counts = boxes.agg(*[F.count_if((F.col("truth") == t) & (F.col("predicted") == p)).alias(f"{t}_{p}")
+                         for t, p in OUTCOMES])
+    rows = F.array(*[F.struct(F.lit(t).alias("truth"), F.lit(p).alias("predicted"), F.col(f"{t}_{p}").alias("n"))
+                     for t, p in OUTCOMES])
+    return counts.select(F.explode(rows).alias("r")).select("r.*")

@@ -153,13 +153,24 @@ def suppress_overlaps(spark: SparkSession, data_dir: str, iou: float = 0.3,
     return suppressed_rows(detections, iou=iou, min_conf=min_conf, max_boxes=max_boxes)
 
 
-def _folder_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept boxes of every readable annotated-folder photo, one row per box with its position."""
+def _folder_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable annotated-folder photo with the array ``kept`` of its boxes."""
     photos, detections = _tables(spark, data_dir)
     chosen = tr.readable(photos.filter(F.col("folder") == "images").select("photo_id", "name", "width", "height"))
-    boxed = tr.attach_kept_boxes(chosen, detections)
-    return boxed.select("photo_id", "name", "width", "height",
-                        F.posexplode("kept").alias("box_idx", "b"))
+    return tr.attach_kept_boxes(chosen, detections)
+
+
+def folder_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotated-folder photo, its kept boxes with ``cls``, the two-classifier decision."""
+    boxed = _folder_results(spark, data_dir)
+    return boxed.select("photo_id", F.transform("kept", lambda b: b.withField(
+        "cls", decide(blend_logits([b["logit_a"], b["logit_b"]])))).alias("kept"))
+
+
+def _folder_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept boxes of every readable annotated-folder photo, one row per box with its position."""
+    return _folder_results(spark, data_dir).select(
+        "photo_id", "name", "width", "height", F.posexplode("kept").alias("box_idx", "b"))
 
 
 def predict_folder_csv(spark: SparkSession, data_dir: str) -> DataFrame:
