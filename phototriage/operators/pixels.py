@@ -10,6 +10,7 @@ Arrow batches.  Pixel columns are dropped before any shuffle that does not need
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -146,7 +147,7 @@ def _map_crops(df: DataFrame, col: str, carry: list[str], params: list[str], fn,
                                             F.col("o_data")).alias(out_col))
 
 
-def _flip(arr: np.ndarray, hflip: bool, vflip: bool) -> np.ndarray:
+def flip(arr: np.ndarray, hflip: bool, vflip: bool) -> np.ndarray:
     if hflip:
         arr = arr[:, ::-1, :]
     if vflip:
@@ -160,7 +161,7 @@ def random_flips(crops: DataFrame, seed: int, epoch: int, p: float = 0.5,
     key_cols = [F.lit(int(epoch))] + [F.col(k) for k in keys]
     flagged = crops.withColumn("hflip", keyed_flag(seed, "hflip", p, *key_cols)).withColumn(
         "vflip", keyed_flag(seed, "vflip", p, *key_cols))
-    return _map_crops(flagged, col, [*keys, "hflip", "vflip"], ["hflip", "vflip"], _flip, col)
+    return _map_crops(flagged, col, [*keys, "hflip", "vflip"], ["hflip", "vflip"], flip, col)
 
 
 def _resize_bilinear(arr: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
@@ -183,7 +184,7 @@ def _to_uint8(a: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(a), 0, 255).astype(np.uint8)
 
 
-def _partial(arr: np.ndarray, fx: float, fy: float, area: float) -> np.ndarray:
+def keep_window(arr: np.ndarray, fx: float, fy: float, area: float) -> np.ndarray:
     """Keep a window of ``area`` of the crop (same aspect), at relative offset ``fx, fy``."""
     h, w = arr.shape[:2]
     side = float(np.sqrt(area))
@@ -203,7 +204,7 @@ def degrade_partial(crops: DataFrame, seed: int, keys: tuple[str, ...] = ("name"
     drawn = (crops.withColumn("area", area)
              .withColumn("fx", keyed_uniform(seed, "partial_x", *key_cols))
              .withColumn("fy", keyed_uniform(seed, "partial_y", *key_cols)))
-    return _map_crops(drawn, col, [*keys, "area"], ["fx", "fy", "area"], _partial, col)
+    return _map_crops(drawn, col, [*keys, "area"], ["fx", "fy", "area"], keep_window, col)
 
 
 def gaussian_kernel(ksize: int) -> np.ndarray:
@@ -215,7 +216,7 @@ def gaussian_kernel(ksize: int) -> np.ndarray:
     return k / k.sum()
 
 
-def _blur(arr: np.ndarray, ksize: int) -> np.ndarray:
+def gaussian_blur(arr: np.ndarray, ksize: int) -> np.ndarray:
     k = gaussian_kernel(int(ksize))
     r = len(k) // 2
     a = arr.astype(np.float32)
@@ -232,7 +233,7 @@ def degrade_blur(crops: DataFrame, seed: int, keys: tuple[str, ...] = ("name", "
     n_sizes = (largest - smallest) // 2 + 1
     pick = F.floor(keyed_uniform(seed, "blur_kernel", *[F.col(k) for k in keys]) * n_sizes)
     drawn = crops.withColumn("ksize", (F.lit(smallest) + F.lit(2) * pick).cast("int"))
-    return _map_crops(drawn, col, [*keys, "ksize"], ["ksize"], _blur, col)
+    return _map_crops(drawn, col, [*keys, "ksize"], ["ksize"], gaussian_blur, col)
 
 
 def _resize_nearest(arr: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
@@ -297,22 +298,22 @@ def prepare_inputs(crops: DataFrame, size: int, keys: tuple[str, ...] = ("name",
 # ---------------------------------------------------------------------------------------------
 # Overlays
 
-BGR_RED = (0, 0, 255)
-BGR_GREEN = (0, 255, 0)
+RED, GREEN = (255, 0, 0), (0, 255, 0)
 LINE = 5
 
 
-def _draw(arr: np.ndarray, bboxes, classes) -> np.ndarray:
-    out = arr.copy()
+def draw_boxes(picture: np.ndarray, bboxes, classes, line: int = LINE, rgb: bool = True) -> np.ndarray:
+    """A copy of the picture with each box outlined, red for class 0, else green; later boxes on top."""
+    out = picture.copy()
     h, w = out.shape[:2]
+    t = line // 2
     for box, cls in zip(bboxes, classes):
         x1, y1, x2, y2 = (int(v) for v in box)
-        colour = np.array(BGR_GREEN if cls else BGR_RED, dtype=np.uint8)[: out.shape[2]]
+        colour = np.array(GREEN if cls else RED, dtype=np.uint8)[::1 if rgb else -1][: out.shape[2]]
         xa, xb = max(min(x1, x2), 0), min(max(x1, x2), w - 1)
         ya, yb = max(min(y1, y2), 0), min(max(y1, y2), h - 1)
         if xa > xb or ya > yb:
             continue
-        t = LINE // 2
         for yy in (y1, y2):
             if -t <= yy < h + t:
                 out[max(yy - t, 0):min(yy + t + 1, h), xa:xb + 1] = colour
@@ -329,7 +330,7 @@ def draw_overlays(images: DataFrame, results: DataFrame, key: str = "name",
     ``results`` holds ``key, bboxes, classes`` (one row per image, as the triage nests them).
     """
     joined = images.join(results.select(key, "bboxes", "classes"), key)
-    return _map_crops(joined, image_col, [key], ["bboxes", "classes"], _draw, "overlay")
+    return _map_crops(joined, image_col, [key], ["bboxes", "classes"], partial(draw_boxes, rgb=False), "overlay")
 
 
 @F.pandas_udf(T.LongType())

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototriage.functions.names import is_image_name, with_extension
+from phototriage.functions.names import with_extension
 from phototriage.operators import annotations as ann
 from phototriage.operators import splits
 from phototriage.sources.tables import read_table
@@ -74,9 +74,8 @@ def cross_validation_view(spark: SparkSession, data_dir: str, config: str = "vit
         "mode", "name", "box_idx", "fold", "label")
 
 
-def detector_dataset(spark: SparkSession, data_dir: str, val_fraction: float = 0.1,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
-    """Detector training set: label text per labelled image, backgrounds, seeded exact split."""
+def detector_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per image name of the detector training set with its label text, '' for a background."""
     annotations, photos = _ann(spark, data_dir)
     valid = ann.valid_boxes(annotations, photos)
     line = F.concat(F.col("label").cast("string"), F.lit(" "), F.regexp_replace("bbox", ",", " "))
@@ -88,18 +87,18 @@ def detector_dataset(spark: SparkSession, data_dir: str, val_fraction: float = 0
     # An empty frame wins over a labelled image of the same name: it is written last.
     kept_labelled = labelled.join(backgrounds, "name", "left_anti")
     items = kept_labelled.unionByName(backgrounds.withColumn("label_text", F.lit("")))
-    split = splits.exact_split(items, val_fraction, seed)
-    return split.select("name", "label_text", "split",
-                        F.concat(F.lit("images/"), F.col("name")).alias("path"),
+    return items.select("name", "label_text", F.concat(F.lit("images/"), F.col("name")).alias("path"),
                         F.concat(F.lit("labels/"), with_extension(F.col("name"), "txt")).alias("label_path"))
 
 
-build_detector_dataset = detector_dataset
+def detector_dataset(spark: SparkSession, data_dir: str, val_fraction: float = 0.1,
+                     seed: int = DEFAULT_SEED) -> DataFrame:
+    """Detector training set: label text per labelled image, backgrounds, seeded exact split."""
+    split = splits.exact_split(detector_items(spark, data_dir), val_fraction, seed)
+    return split.select("name", "label_text", "split", "path", "label_path")
 
 
-def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Photos with an image extension, as the folder scans see them."""
-    return read_table(spark, data_dir, "photos").filter(is_image_name(F.col("name")))
+build_detector_dataset = detector_dataset
 
 
 # Reference SQL (DuckDB, tables registered as views under their names); the tests compare

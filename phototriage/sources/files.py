@@ -63,9 +63,6 @@ def read_checkpoint_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"))
 
 
-ANNOTATION_CSV_SCHEMA = "Name string, Bbox string, Class string"
-
-
 def read_annotation_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw annotation export ``Name,Bbox,Class`` (``Bbox`` is one quoted field with commas).
 

@@ -57,6 +57,11 @@ PHOTO_VECTORS = T.StructType([
     T.StructField("computed_at", NTZ),
 ])
 
+PHOTO_FILES = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 TRAIN_LOG = T.StructType([
     T.StructField("run", T.StringType()),
     T.StructField("tag", T.StringType()),
@@ -99,6 +104,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "detections": DETECTIONS,
     "annotations": ANNOTATIONS,
     "photo_vectors": PHOTO_VECTORS,
+    "photo_files": PHOTO_FILES,
     "train_log": TRAIN_LOG,
     "checkpoint_files": CHECKPOINT_FILES,
     "train_configs": TRAIN_CONFIGS,
