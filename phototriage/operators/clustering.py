@@ -1,8 +1,9 @@
 """Near-duplicate clustering of photo embeddings: DBSCAN and thresholded-similarity components.
 
-Both start from the exact pair join of :mod:`phototriage.operators.pairs`, so no pair within the
-radius is missed (a missed pair could put two near copies on opposite sides of a split), and
-both find connected components with :mod:`phototriage.operators.components`.
+Both compare vectors in the exact blocks of :mod:`phototriage.operators.pairs`, so no pair within the
+radius is missed (a missed pair could put two near copies on opposite sides of a split), and both
+find connected components with :mod:`phototriage.operators.components`.  Pairs are never stored:
+blocks give neighbour counts and a few links for each photo, so a burst of many copies stays small.
 
 DBSCAN (Ester et al., 1996) here is deterministic:
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from phototriage.operators.components import component_roots, label_components
 from phototriage.operators.ordering import with_global_rank
-from phototriage.operators.pairs import cosine_radius, exact_pairs
+from phototriage.operators.pairs import NearBlocks, cosine_radius, exact_pairs
 
 NOISE = -1
 
@@ -33,26 +34,23 @@ def neighbour_pairs(vectors: DataFrame, eps: float = 0.3) -> DataFrame:
 
 def similar_pairs(vectors: DataFrame, min_cosine: float = 0.955) -> DataFrame:
     """All pairs ``a < b`` of unit vectors with cosine at least ``min_cosine``: ``a, b, cosine``."""
-    radius = cosine_radius(min_cosine) * (1.0 + 1e-9) + 1e-12
-    pairs = exact_pairs(vectors, radius)
-    return pairs.filter(F.col("cosine") >= F.lit(float(min_cosine))).select("a", "b", "cosine")
+    return exact_pairs(vectors, _covering_radius(min_cosine), min_cosine).select("a", "b", "cosine")
 
 
-def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 4,
-           pairs: DataFrame | None = None) -> DataFrame:
+def _covering_radius(min_cosine: float) -> float:
+    return cosine_radius(min_cosine) * (1.0 + 1e-9) + 1e-12
+
+
+def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 4) -> DataFrame:
     """``photo_id, cluster, role`` for every row of ``vectors`` (``photo_id, vec``)."""
     if min_samples < 1:
         raise ValueError("min_samples must be at least 1")
-    pairs = (neighbour_pairs(vectors, eps) if pairs is None else pairs).checkpoint()
-    ends = pairs.select(F.col("a").alias("photo_id")).unionAll(pairs.select(F.col("b").alias("photo_id")))
-    degree = ends.groupBy("photo_id").agg(F.count(F.lit(1)).alias("n_near"))
-    nodes = vectors.select("photo_id").join(degree, "photo_id", "left").select(
-        "photo_id", ((F.coalesce(F.col("n_near"), F.lit(0)) + 1) >= min_samples).alias("core"))
+    blocks = NearBlocks(vectors, eps)
+    nodes = vectors.select("photo_id").join(blocks.counts(), "photo_id", "left").select(
+        "photo_id", ((F.coalesce(F.col("n_near"), F.lit(0)) + 1) >= min_samples).alias("core")).checkpoint()
     cores = nodes.filter("core").select("photo_id")
-
-    core_a = cores.select(F.col("photo_id").alias("a"))
-    core_b = cores.select(F.col("photo_id").alias("b"))
-    core_edges = pairs.join(core_a, "a", "left_semi").join(core_b, "b", "left_semi")
+    links = blocks.links(cores).checkpoint()
+    core_edges = links.filter("core").select("a", "b")
     labelled = label_components(cores, core_edges, node_col="photo_id", out="root")
 
     roots = labelled.select("root").distinct()
@@ -61,11 +59,9 @@ def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 4,
     core_clusters = labelled.join(numbered, "root").select("photo_id", "cluster")
 
     # Border photos: the smallest cluster among their core neighbours.
-    both = pairs.select("a", "b").unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    to_core = both.join(core_clusters.withColumnRenamed("photo_id", "b"), "b")
-    non_core = nodes.filter(~F.col("core")).select(F.col("photo_id").alias("a"))
-    border = to_core.join(non_core, "a", "left_semi").groupBy("a").agg(
-        F.min("cluster").alias("cluster")).withColumnRenamed("a", "photo_id")
+    to_core = links.filter(~F.col("core")).select(F.col("a").alias("border_id"), F.col("b").alias("photo_id"))
+    border = to_core.join(core_clusters, "photo_id").groupBy(F.col("border_id").alias("photo_id")).agg(
+        F.min("cluster").alias("cluster"))
 
     out = nodes.join(core_clusters, "photo_id", "left").join(
         border.withColumnRenamed("cluster", "b_cluster"), "photo_id", "left")
@@ -75,14 +71,13 @@ def dbscan(vectors: DataFrame, eps: float = 0.3, min_samples: int = 4,
     return out.select("photo_id", cluster.alias("cluster"), role.alias("role")).checkpoint()
 
 
-def threshold_clusters(vectors: DataFrame, min_cosine: float = 0.955,
-                       pairs: DataFrame | None = None) -> DataFrame:
+def threshold_clusters(vectors: DataFrame, min_cosine: float = 0.955) -> DataFrame:
     """``photo_id, cluster, size``: components of the ``cosine >= min_cosine`` graph.
 
     ``cluster`` is the smallest photo id of the component; a photo with no link is its own.
     """
-    pairs = (similar_pairs(vectors, min_cosine) if pairs is None else pairs).checkpoint()
-    labelled = label_components(vectors.select("photo_id"), pairs, node_col="photo_id", out="cluster")
+    links = NearBlocks(vectors, _covering_radius(min_cosine), min_cosine).links().select("a", "b")
+    labelled = label_components(vectors.select("photo_id"), links, node_col="photo_id", out="cluster")
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     out = labelled.join(sizes, "cluster").select("photo_id", "cluster", F.col("size").cast("bigint"))
     return out.checkpoint()

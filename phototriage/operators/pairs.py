@@ -37,6 +37,8 @@ from pyspark.sql import types as T
 from phototriage.session import checkpoint_root
 
 MAX_DIRECTION_SAMPLE = 20000
+# Pairs whose differences a task holds at once.
+PAIRS_AT_ONCE = 1 << 16
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("a", T.LongType()),
@@ -86,84 +88,172 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(n, -1)
 
 
-def _unit_pairs(radius: float):
+def _sides(table: pa.Table, flag: str | None = None) -> list[tuple[np.ndarray, ...]]:
+    """Ids and vectors (and a flag) of a unit's two blocks; a block compared with itself comes twice."""
+    ids, vecs = table.column("id").to_numpy(), _matrix(table.column("vec"))
+    columns = [ids, vecs] + ([table.column(flag).to_numpy(zero_copy_only=False)] if flag else [])
+    first = table.column("side").to_numpy() == 0
+    one = tuple(c[first] for c in columns)
+    return [one, one if table.column("same")[0].as_py() else tuple(c[~first] for c in columns)]
+
+
+def _near(xa: np.ndarray, xb: np.ndarray, radius: float, min_cosine: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors of two blocks are near each other, and all their products.
+
+    Near means within ``radius`` or, where it is given, of at least ``min_cosine``.
+    """
+    cos = xa @ xb.T
+    if min_cosine is not None:
+        return cos >= min_cosine, cos
     r2 = radius * radius
+    sq = (xa * xa).sum(1)[:, None] + (xb * xb).sum(1)[None, :] - 2.0 * cos
+    hit = sq <= r2
+    # Close to the radius the differences decide, not the expanded form.
+    ra, rb = np.nonzero(np.abs(sq - r2) <= 1e-9 * r2 + 1e-12)
+    hit[ra, rb] = np.sqrt(((xa[ra] - xb[rb]) ** 2).sum(1)) <= radius * (1.0 + 1e-12)
+    return hit, cos
 
+
+def _unit_pairs(radius: float, min_cosine: float | None = None):
     def score(table: pa.Table) -> pa.Table:
-        if table.num_rows == 0:
-            return _empty_pairs()
-        same = bool(table.column("same")[0].as_py())
-        first = table.column("side").to_numpy() == 0
-        ids = table.column("id").to_numpy()
-        vecs = _matrix(table.column("vec"))
-        xa, ia = vecs[first], ids[first]
-        xb, ib = (xa, ia) if same else (vecs[~first], ids[~first])
+        (ia, xa), (ib, xb) = _sides(table)
         if len(ia) == 0 or len(ib) == 0:
             return _empty_pairs()
-        cos = xa @ xb.T
-        sq = (xa * xa).sum(1)[:, None] + (xb * xb).sum(1)[None, :] - 2.0 * cos
-        hit = sq <= r2 * (1.0 + 1e-9) + 1e-12
-        if same:
-            hit &= ia[:, None] < ib[None, :]
-        else:
-            hit &= ia[:, None] != ib[None, :]
+        hit, cos = _near(xa, xb, radius, min_cosine)
+        hit &= ia[:, None] < ib[None, :] if ia is ib else ia[:, None] != ib[None, :]
         ra, rb = np.nonzero(hit)
-        if len(ra) == 0:
-            return _empty_pairs()
-        # Exact distance of the emitted pairs from their differences, not the expanded form.
-        diff = xa[ra] - xb[rb]
-        dist = np.sqrt((diff * diff).sum(1))
-        keep = dist <= radius * (1.0 + 1e-12)
-        a, b = ia[ra][keep], ib[rb][keep]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep],
-                         "cosine": cos[ra, rb][keep]})
+        distance = np.empty(len(ra))
+        for at in range(0, len(ra), PAIRS_AT_ONCE):
+            part = slice(at, at + PAIRS_AT_ONCE)
+            distance[part] = np.sqrt(((xa[ra[part]] - xb[rb[part]]) ** 2).sum(1))
+        a, b = ia[ra], ib[rb]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": distance, "cosine": cos[ra, rb]})
 
     return score
 
 
-def exact_pairs(vecs: DataFrame, radius: float, *, id_col: str = "photo_id", vec_col: str = "vec",
-                n_dims: int = 3, block_rows: int = 1024) -> DataFrame:
-    """All unordered pairs ``a < b`` with Euclidean distance ``<= radius``: ``a, b, distance, cosine``."""
-    if radius < 0:
-        raise ValueError("radius must be non-negative")
-    base = vecs.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
-    directions = _directions(base, "vec", n_dims)
-    if not directions:
-        return base.sparkSession.createDataFrame([], PAIR_SCHEMA)
-    m = len(directions)
-    width = radius * (1.0 + 1e-9) + 1e-12
-    cell_cols = [f"c{k}" for k in range(m)]
-    cells = [F.floor(_project("vec", v) / F.lit(width)).cast("int").alias(c)
-             for v, c in zip(directions, cell_cols)]
-    # Placed vectors feed three branches of the plan (cell counts, targets, units); writing them
-    # once to the shared checkpoint folder spares recomputing their lineage in each branch.
-    checkpoint_root(vecs.sparkSession)
-    placed = base.select("id", "vec", *cells).checkpoint()
-
-    counts = placed.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("s", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))
-    sub = F.pmod(F.xxhash64(F.col("id"), F.lit(7)), F.col("s")).cast("int")
-    placed = placed.join(counts.select(*cell_cols, "s"), cell_cols).withColumn("j", sub)
-
-    offsets = list(itertools.product((-1, 0, 1), repeat=m))
-    off = F.array(*[F.struct(*[F.lit(o[k]).alias(f"o{k}") for k in range(m)]) for o in offsets])
-    near = counts.select(*cell_cols, F.explode(off).alias("o")).select(
-        *cell_cols, *[(F.col(c) + F.col(f"o.o{k}")).alias(f"t{k}") for k, c in enumerate(cell_cols)])
-    blocks = counts.select(*[F.col(c).alias(f"t{k}") for k, c in enumerate(cell_cols)],
-                           F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("tj"))
-    targets = near.join(blocks, [f"t{k}" for k in range(m)])
-
-    mine = F.array(*[F.col(c) for c in cell_cols], F.col("j"))
-    other = F.array(*[F.col(f"t{k}") for k in range(m)], F.col("tj"))
-    sent = placed.join(targets, cell_cols).select("id", "vec", mine.alias("x"), other.alias("y"))
-    x_first = F.col("x") <= F.col("y")
-    units = sent.select(
-        "id", "vec",
-        F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("u1"),
-        F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("u2"),
-        F.when(x_first, 0).otherwise(1).alias("side"),
-        (F.col("x") == F.col("y")).alias("same"))
-    return units.groupBy("u1", "u2").applyInArrow(_unit_pairs(radius), PAIR_SCHEMA)
+def _unit_counts(radius: float, min_cosine: float | None):
+    def score(table: pa.Table) -> pa.Table:
+        (ia, xa), (ib, xb) = _sides(table)
+        if len(ia) == 0 or len(ib) == 0:
+            return pa.table({"id": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        hit = _near(xa, xb, radius, min_cosine)[0] & (ia[:, None] != ib[None, :])
+        counts = [(ia, hit.sum(1))] + ([] if ia is ib else [(ib, hit.sum(0))])
+        return pa.table({"id": np.concatenate([i for i, _ in counts]),
+                         "n": np.concatenate([n for _, n in counts]).astype(np.int64)})
+
+    return score
+
+
+def _spanning(ia: np.ndarray, ib: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``node, smallest node`` that connect what the hits between two blocks connect."""
+    none = np.iinfo(np.int64).max
+    la, lb = ia.copy(), ib.copy()
+    while True:
+        nb = np.minimum(lb, np.where(hit, la[:, None], none).min(0, initial=none))
+        na = np.minimum(la, np.where(hit, nb[None, :], none).min(1, initial=none))
+        if np.array_equal(na, la) and np.array_equal(nb, lb):
+            break
+        la, lb = na, nb
+    nodes, roots = np.concatenate([ia, ib]), np.concatenate([la, lb])
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
+def _unit_links(radius: float, min_cosine: float | None):
+    def score(table: pa.Table) -> pa.Table:
+        (ia, xa, ca), (ib, xb, cb) = _sides(table, "core")
+        hit = _near(xa, xb, radius, min_cosine)[0] if len(ia) and len(ib) else np.zeros((len(ia), len(ib)), bool)
+        a, b = _spanning(ia[ca], ib[cb], hit[ca][:, cb])
+        ra, rb = np.nonzero(hit & ~ca[:, None] & cb[None, :])
+        rows = [(a, b, True), (ia[ra], ib[rb], False)]
+        if ia is not ib:
+            ra, rb = np.nonzero(hit & ca[:, None] & ~cb[None, :])
+            rows.append((ib[rb], ia[ra], False))
+        return pa.table({"a": np.concatenate([r[0] for r in rows]), "b": np.concatenate([r[1] for r in rows]),
+                         "core": np.concatenate([np.full(len(r[0]), r[2]) for r in rows])})
+
+    return score
+
+
+class NearBlocks:
+    """Vectors placed in blocks such that near ones meet; they can be compared several times.
+
+    ``radius`` bounds the Euclidean distance of near vectors; with ``min_cosine``, that decides instead
+    (``radius`` must then cover it).
+    """
+
+    def __init__(self, vecs: DataFrame, radius: float, min_cosine: float | None = None, *, id_col: str = "photo_id",
+                 vec_col: str = "vec", n_dims: int = 3, block_rows: int = 1024):
+        if radius < 0:
+            raise ValueError("radius must be non-negative")
+        self.near = (radius, min_cosine)
+        self.id_col = id_col
+        base = vecs.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("vec"))
+        directions = _directions(base, "vec", n_dims) or [[0.0]]
+        m = len(directions)
+        width = radius * (1.0 + 1e-9) + 1e-12
+        self.cells = [f"c{k}" for k in range(m)]
+        cells = [F.floor(_project("vec", v) / F.lit(width)).cast("int").alias(c)
+                 for v, c in zip(directions, self.cells)]
+        # Placed vectors feed several branches of the plan (cell counts, targets, units); writing them
+        # once to the shared checkpoint folder spares recomputing their lineage in each branch.
+        checkpoint_root(vecs.sparkSession)
+        placed = base.select("id", "vec", *cells).checkpoint()
+
+        counts = placed.groupBy(*self.cells).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("s", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))
+        sub = F.pmod(F.xxhash64(F.col("id"), F.lit(7)), F.col("s")).cast("int")
+        self.placed = placed.join(counts.select(*self.cells, "s"), self.cells).withColumn("j", sub)
+
+        offsets = list(itertools.product((-1, 0, 1), repeat=m))
+        off = F.array(*[F.struct(*[F.lit(o[k]).alias(f"o{k}") for k in range(m)]) for o in offsets])
+        near = counts.select(*self.cells, F.explode(off).alias("o")).select(
+            *self.cells, *[(F.col(c) + F.col(f"o.o{k}")).alias(f"t{k}") for k, c in enumerate(self.cells)])
+        blocks = counts.select(*[F.col(c).alias(f"t{k}") for k, c in enumerate(self.cells)],
+                               F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("tj"))
+        self.targets = near.join(blocks, [f"t{k}" for k in range(m)])
+
+    def _compare(self, score, schema, placed: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+        """``score`` of every unit, a pair of neighbouring blocks."""
+        mine = F.array(*[F.col(c) for c in self.cells], F.col("j"))
+        other = F.array(*[F.col(f"t{k}") for k in range(len(self.cells))], F.col("tj"))
+        sent = (self.placed if placed is None else placed).join(self.targets, self.cells).select(
+            "id", "vec", *carry, mine.alias("x"), other.alias("y"))
+        x_first = F.col("x") <= F.col("y")
+        units = sent.select(
+            "id", "vec", *carry,
+            F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("u1"),
+            F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("u2"),
+            F.when(x_first, 0).otherwise(1).alias("side"),
+            (F.col("x") == F.col("y")).alias("same"))
+        return units.groupBy("u1", "u2").applyInArrow(score, schema)
+
+    def pairs(self) -> DataFrame:
+        """All unordered pairs of near vectors: ``a, b, distance, cosine`` with ``a < b``."""
+        return self._compare(_unit_pairs(*self.near), PAIR_SCHEMA)
+
+    def counts(self) -> DataFrame:
+        """``id_col, n_near``: the number of other vectors near each one."""
+        per_unit = self._compare(_unit_counts(*self.near), "id bigint, n bigint")
+        return per_unit.groupBy(F.col("id").alias(self.id_col)).agg(F.sum("n").alias("n_near"))
+
+    def links(self, cores: DataFrame | None = None) -> DataFrame:
+        """Links that connect near core vectors as all their pairs would: ``a, b, core``.
+
+        A unit gives at most one link for each of its core vectors, however many pairs it holds.  Where
+        ``cores`` (one column ``id_col``) names the core vectors, each pair of another vector ``a`` and a
+        core vector ``b`` follows with ``core`` false; else all vectors are core.
+        """
+        placed = self.placed.withColumn("core", F.lit(True))
+        if cores is not None:
+            flags = cores.select(F.col(self.id_col).alias("id"), F.lit(True).alias("core"))
+            placed = self.placed.join(flags, "id", "left").withColumn("core", F.coalesce("core", F.lit(False)))
+        return self._compare(_unit_links(*self.near), "a bigint, b bigint, core boolean", placed, ("core",))
+
+
+def exact_pairs(vecs: DataFrame, radius: float, min_cosine: float | None = None, **options) -> DataFrame:
+    """All unordered pairs ``a < b`` of near vectors: ``a, b, distance, cosine`` (see :class:`NearBlocks`)."""
+    return NearBlocks(vecs, radius, min_cosine, **options).pairs()
 
 
 def _shared_chance(distance: float, width: float) -> float:
