@@ -41,23 +41,30 @@ def exact_split(items: DataFrame, val_fraction: float = 0.1, seed: int = 5,
 
 
 def cluster_split(boxes: DataFrame, cluster_col: str = "cluster", val_fraction: float = 0.2,
-                  name_col: str = "name", out: str = "split_dbscan") -> DataFrame:
+                  name_col: str = "name", out: str = "split_dbscan", noise: str = "group") -> DataFrame:
     """Whole clusters, smallest first, go to validation until it holds ``val_fraction`` of rows.
 
     * Size counts rows (repeated rows too); groups order by size, then cluster id.
     * A group is ``val`` when the rows of the groups before it number fewer than
       ``trunc(val_fraction·N)``; the group crossing the target is included whole.
     * A row is ``val`` when its image name occurs in any validation group.
-    * All noise (cluster -1) is one group, like any other.
+    * All noise (cluster -1) is one group, like any other; with ``noise="singletons"`` each image
+      without a cluster is a group of its own, so that much noise cannot fill one side.
     """
+    if noise not in ("group", "singletons"):
+        raise ValueError("noise must be 'group' or 'singletons'")
+    group = ["_c", "_single"]
+    alone = (F.col(cluster_col) == NOISE) & F.lit(noise == "singletons")
+    columns = boxes.columns
+    boxes = boxes.withColumn("_c", F.col(cluster_col)).withColumn("_single", F.when(alone, F.col(name_col)).otherwise(""))
     n_rows = boxes.count()
     target = int(math.floor(val_fraction * n_rows))
-    sizes = boxes.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = with_running_sum(sizes, ["_n", cluster_col], F.col("_n"), out="_before", exclusive=True)
-    val_groups = before.filter(F.col("_before") < F.lit(target)).select(cluster_col)
-    val_names = boxes.join(val_groups, cluster_col, "left_semi").select(name_col).distinct()
+    sizes = boxes.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    before = with_running_sum(sizes, ["_n", *group], F.col("_n"), out="_before", exclusive=True)
+    val_groups = before.filter(F.col("_before") < F.lit(target)).select(*group)
+    val_names = boxes.join(val_groups, group, "left_semi").select(name_col).distinct()
     marked = boxes.join(val_names.withColumn("_val", F.lit(True)), name_col, "left")
-    return marked.withColumn(out, F.when(F.col("_val"), "val").otherwise("train")).drop("_val")
+    return marked.select(*columns, F.when(F.col("_val"), "val").otherwise("train").alias(out))
 
 
 def select_split(df: DataFrame, mode: str, split_col: str, fold: int | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from phototriage.operators import clustering, pairs
+from phototriage.operators import clustering, pairs, splits
 from tests import brute
 
 RADIUS = 0.3
@@ -76,3 +77,14 @@ def test_no_vectors(spark):
     table = spark.createDataFrame([], "photo_id bigint, vec array<double>")
     assert clustering.dbscan(table).count() == clustering.threshold_clusters(table).count() == 0
     assert clustering.neighbour_pairs(table).count() == 0
+
+
+def test_noise_can_be_split_photo_by_photo(spark):
+    rows = [(f"n{i}", -1) for i in range(16) for _ in range(2)] + [("a", 0), ("b", 0), ("c", 0), ("d", 1)] * 2
+    boxes = spark.createDataFrame(rows, "name string, cluster int")
+    together, apart = (splits.cluster_split(boxes, out="side", noise=noise) for noise in ("group", "singletons"))
+    assert together.columns == apart.columns == ["name", "cluster", "side"]
+    assert together.filter("side = 'val'").count() == 8
+    assert {r.side for r in together.filter("cluster = -1").collect()} == {"train"}
+    assert apart.filter("side = 'val'").count() == 8
+    assert all(r.n == 1 for r in apart.groupBy("name").agg(F.countDistinct("side").alias("n")).collect())
