@@ -15,7 +15,7 @@ to hold both vectors of a pair that just reaches the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, pi, sqrt
+from math import ceil, cos, pi, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -30,34 +30,62 @@ THRESHOLD = 0.9
 CAP_ROWS = 32
 SHARED = 38
 CODES = 4
+# Directions for vectors of at least so many coordinates all have the same length.
+FIXED_LENGTH_DIMS = 16
 # Vectors of one cap that a task compares at once; fuller caps are cut into more groups.
 GROUP_ROWS = 2048
 
 
-class CapCode:
-    """A product code of directions for ``n`` vectors of ``dims`` coordinates."""
+def _cap_shares(inside: float, dims: int, threshold: float) -> tuple[float, float]:
+    """Height of the caps that hold the share ``inside`` of all vectors, and the share of pairs at the
+    threshold that such a cap holds both of.
 
-    def __init__(self, n: int, dims: int, threshold: float, seed: int = 3):
+    Directions have the length ``sqrt(dims)`` and a random turn, so a vector's angle to one is spread
+    as between random vectors.  Only with few coordinates are lengths random and scores normal.
+    """
+    across = sqrt(1 - threshold ** 2)
+    if dims < FIXED_LENGTH_DIMS:
         normal = NormalDist()
-        inside = min(0.02, CAP_ROWS / max(n, 1))
         height = normal.inv_cdf(1 - inside)
-        # Chance that a pair at the threshold shares a cap: integrate over the first one's height.
         steps = np.linspace(height, height + 6, 600)
         density = np.exp(-steps ** 2 / 2) / sqrt(2 * pi)
-        second = [1 - normal.cdf((height - threshold * s) / sqrt(1 - threshold ** 2)) for s in steps]
-        both = float(np.sum(density * np.array(second)) * (steps[1] - steps[0]))
+        second = np.array([1 - normal.cdf((height - threshold * s) / across) for s in steps])
+        return height, float(np.sum(density * second) * (steps[1] - steps[0]))
+
+    angles = np.linspace(0, pi, 200_001)
+
+    def within(power: int) -> np.ndarray:
+        """Chance of an angle up to each of ``angles`` if its density goes with this power of the sine."""
+        density = np.sin(angles) ** power
+        total = np.concatenate([[0], np.cumsum(density[1:] + density[:-1])])
+        return total / total[-1]
+
+    first = within(dims - 2)
+    widest = float(np.interp(inside, first, angles))
+    # Integrate over the first vector's angle; the second's depends on the turn around the first.
+    edges = np.linspace(0, widest, 4001)
+    middle = (edges[1:] + edges[:-1]) / 2
+    needed = (cos(widest) - threshold * np.cos(middle)) / (across * np.sin(middle))
+    second = np.interp(np.arccos(np.clip(needed, -1, 1)), angles, within(dims - 3))
+    return sqrt(dims) * cos(widest), float(np.sum(np.diff(np.interp(edges, angles, first)) * second))
+
+
+class CapCode:
+    """A product code of directions for ``n`` vectors of ``dims`` coordinates."""
+
+    def __init__(self, n: int, dims: int, threshold: float, seed: int = 3):
+        self.height, both = _cap_shares(min(0.02, CAP_ROWS / max(n, 1)), dims, threshold)
         # Directions of one code are alike in parts; several codes make the number of shared caps even.
         self.size = ceil(sqrt(SHARED / CODES / both))
         rng = np.random.default_rng(seed)
         self.halves = [slice(0, dims // 2), slice(dims // 2, dims)]
-        self.height = height
         self.codes = [self._draw(rng, dims) for _ in range(CODES)]
 
     def _draw(self, rng: np.random.Generator, dims: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """A random rotation and the short vectors for each half of the turned coordinates."""
         turn = np.linalg.qr(rng.standard_normal((dims, dims)))[0]
         parts = [rng.standard_normal((self.size, h.stop - h.start), np.float32) for h in self.halves]
-        if dims >= 16:  # equal lengths spread the caps more evenly; with few coordinates they'd miss the height
+        if dims >= FIXED_LENGTH_DIMS:  # equal lengths spread the caps more evenly; with few coordinates they'd miss the height
             parts = [c * np.float32(sqrt(c.shape[1])) / np.linalg.norm(c, axis=1, keepdims=True) for c in parts]
         return turn, parts
 
@@ -86,7 +114,7 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links_of_cap(x: np.ndarray, copies: np.ndarray, earlier: list[np.ndarray], own: np.ndarray, split: bool,
+def _links_of_cap(x: np.ndarray, copies: np.ndarray, earlier: pa.ListArray, own: np.ndarray, split: bool,
                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """How many vectors each row links with in this cap, and the first row reachable over these links.
 
@@ -98,11 +126,15 @@ def _links_of_cap(x: np.ndarray, copies: np.ndarray, earlier: list[np.ndarray],
         near &= own[:, None] != own[None, :]
     if near.any():
         rows = np.flatnonzero(near.any(axis=1))
-        shared = [earlier[i] for i in rows]
-        numbers, at = np.unique(np.concatenate(shared), return_inverse=True)
-        if len(numbers):
-            held = np.zeros((len(rows), len(numbers)), np.float32)
-            held[np.repeat(np.arange(len(rows)), [len(e) for e in shared]), at] = 1
+        earlier = earlier.take(pa.array(rows))
+        owner = np.repeat(np.arange(len(rows)), earlier.value_lengths().to_numpy(zero_copy_only=False))
+        _, at, holders = np.unique(earlier.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+        # Caps that hold one row alone are shared by no pair; the others are looked at a few at a time.
+        at, owner = (np.cumsum(holders > 1) - 1)[at][holders[at] > 1], owner[holders[at] > 1]
+        for start in range(0, int((holders > 1).sum()), 1024):
+            some = (at >= start) & (at < start + 1024)
+            held = np.zeros((len(rows), 1024), np.float32)
+            held[owner[some], at[some] - start] = 1
             near[np.ix_(rows, rows)] &= held @ held.T == 0
     first = np.arange(len(x))
     rows = np.flatnonzero(near.any(axis=1))
@@ -151,7 +183,7 @@ def vector_links(vectors: DataFrame, n: int, dims: int, threshold: float) -> Dat
                 if end - start > 1:
                     group = held.slice(start, end - start).combine_chunks()
                     node, own, copies = (group.column(c).to_numpy() for c in ("node", "own", "copies"))
-                    earlier = [np.asarray(v, np.int64) for v in group.column("earlier").to_pylist()]
+                    earlier = group.column("earlier").combine_chunks()
                     links, first = _links_of_cap(unit_vectors(group.column("vec").combine_chunks()), copies, earlier, own,
                                                  len(set(divmod(int(part[start]), 1 << 20))) > 1, threshold)
                     some = links > 0
@@ -164,8 +196,11 @@ def vector_links(vectors: DataFrame, n: int, dims: int, threshold: float) -> Dat
 
     placed = materialise(vectors.mapInArrow(
         place, "node bigint, copies bigint, vec array<float>, cap bigint, earlier array<bigint>"), "caps")
-    sizes = placed.groupBy("cap").count().filter("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP_ROWS).cast("int"))
-    grouped = placed.join(sizes.drop("count"), "cap").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    # Few caps are cut, and only those are stored and joined, so the rows of the others move just once.
+    crowded = materialise(placed.groupBy("cap").count().filter(F.col("count") > GROUP_ROWS).select(
+        "cap", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")), "crowded-caps")
+    grouped = placed.join(crowded, "cap", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    grouped = grouped.withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     grouped = grouped.withColumn("part", F.explode(F.expr(
         "transform(sequence(0, parts - 1), i -> shiftleft(cast(least(i, own) as bigint), 20) + greatest(i, own))"))).drop("parts")
     return grouped.repartition("cap", "part").sortWithinPartitions("cap", "part").mapInArrow(

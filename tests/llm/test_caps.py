@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from phototriage.llm import caps
 
@@ -40,6 +41,19 @@ def test_links_and_groups(spark, monkeypatch):
         assert np.mean([r.component_id == c for r, c in zip(found, roots)]) > 0.995
 
 
+@pytest.mark.parametrize("n", [50_000, 10 ** 6, 3 * 10 ** 7, 10 ** 9])
+def test_pairs_at_the_threshold_share_as_many_caps_at_any_size(n):
+    rng = np.random.default_rng(5)
+    x, y = rng.standard_normal((2, 300, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.9 * x + np.sqrt(1 - 0.9 ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    code = caps.CapCode(n, 64, 0.9)
+    shared = [len(np.intersect1d(*code.caps(np.stack(pair)))) for pair in zip(x, y)]
+    assert abs(np.mean(shared) - caps.SHARED) < 0.15 * caps.SHARED
+    assert np.mean(np.array(shared) == 0) < 0.01
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [inf, 0.0]), (7, [None, 1.0]),
