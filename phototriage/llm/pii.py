@@ -32,14 +32,21 @@ MALE = r"Mr\.?|Sir|Herrn?|M\.|Monsieur|Señor|Sr\.|Don|господин|г-н"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Frau|Mme\.?|Mlle\.?|Madame|Señora|Sra\.|Doña|госпожа|г-жа"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
+# Between a phone number's digits; at most two of them follow each other.
+GAP = r"[ \u00a0\u202f./()-]{0,2}"
+DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
+HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\.[A-Za-z]{2,}",
     "secret": SECRET_CUE + r"""[^\s"',;]{8,}""",
     "key": r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:ghp|gho|ghs)_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|xox[abp]-[A-Za-z0-9-]{10,}",
     "ip": rf"(?:{OCTET}\.){{3}}{OCTET}(?![.]?\d)",
+    "ipv6": rf"(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|{HEX}(?::{HEX}){{0,6}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?![\w:])",
     "number": r"\d{3}-\d{2}-\d{4}(?![\w-])|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])|\d{4}[ -]\d{6}[ -]\d{5}(?![\w-])",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|\+\d{8,14}(?!\w)",
+    # Numbers of the North American plan, then any with a country's prefix or a leading 0, then local ones.
+    "phone": rf"\+1(?:{GAP}\d){{10}}(?!\w)|\+\d(?:{GAP}\d){{7,14}}(?!\w)|(?!{DATE})\(?0(?!00)\d(?:{GAP}\d){{6,13}}(?![\w-])|"
+             r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
     "name": rf"(?:{MALE}|{FEMALE})\s{{1,2}}{NAME_PART}(?:\s{NAME_PART}){{0,2}}",
 }
 ENTITY = r"(?<![\p{L}\p{N}_@])(?=[+(\p{L}\p{N}_.%-])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -75,7 +82,7 @@ def values_of(found: DataFrame) -> DataFrame:
     """``found`` (with ``entity``) with ``cue`` and ``parts``: the values that get surrogates, with their kinds.
 
     The words of a name are values of their own, so that a surname alone still refers to the person.
-    E-mail addresses mean the same in either case.
+    E-mail and IPv6 addresses mean the same in either case.
     """
     found = found.withColumn("kind", kind_of(F.col("entity")))
     found = found.withColumn("cue", cue_of(F.col("entity"), F.col("kind")))
@@ -84,7 +91,7 @@ def values_of(found: DataFrame) -> DataFrame:
     words = F.split(value, r"\s")
     named = F.transform(words, lambda w, i: F.struct(
         F.when(i == F.size(words) - 1, F.lit("surname")).otherwise(gender).alias("kind"), w.alias("value")))
-    single = F.array(F.struct("kind", F.when(F.col("kind") == "email", F.lower(value)).otherwise(value).alias("value")))
+    single = F.array(F.struct("kind", F.when(F.col("kind").isin("email", "ipv6"), F.lower(value)).otherwise(value).alias("value")))
     return found.withColumn("parts", F.when(F.col("kind") == "name", named).otherwise(single))
 
 
@@ -122,7 +129,7 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     address = F.concat_ws(".", F.lit("10"), *[_byte(digest, i).cast("string") for i in (0, 1, 2)])
     mail = F.concat(F.substring_index(same, "@", 1), F.lit("@"), F.substring(digest, 100, 6), F.lit(".example.com"))
     key_head = F.regexp_extract(value, r"^(?:A[KS]IA|gh[pos]_|sk-|xox[abp]-)", 0)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|\(?0)", 0)
     # Names are lengthened by a syllable for each further drawing, up to four, so they never run out.
     extra = F.concat(*[F.when(draw > i, F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, digest, 8 + i)).otherwise(
         _pick(SYLLABLES, digest, 8 + i))).otherwise(F.lit("")) for i in range(4)])
@@ -134,6 +141,8 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     return (F.when(kind == "email", mail)
             .when(kind == "ip", F.when(draw < 4, address).otherwise(
                 F.concat_ws(".", (_byte(digest, 3) % 223 + 1).cast("string"), *[_byte(digest, i).cast("string") for i in (4, 5, 6)])))
+            .when(kind == "ipv6", F.concat(F.lit("fd"), F.substring(digest, 1, 2), *[
+                F.concat(F.lit(":"), F.substring(digest, 4 * i + 1, 4)) for i in range(1, 8)]))
             .when(kind == "key", F.concat(key_head, _tail(same, key_head)))
             .when(kind == "phone", F.concat(country, _tail(same, country)))
             .when(kind == "surname", F.concat(F.initcap(F.when(cyrillic, family[0]).otherwise(family[1])), extra))
