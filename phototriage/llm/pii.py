@@ -10,6 +10,7 @@ Detection and replacement are built-in SQL functions, so whole texts stay in the
 3. Surrogates are checked against each other and against all original values; where two meet, all
    but the first are drawn again until every value has its own.
 4. Texts with entities are put together again from the stretches between them and the surrogates.
+   Where a stretch mentions a word of a name found in the same text, the word's surrogate stands in.
 
 Without the key the surrogates can't be traced back by trying likely values.
 """
@@ -27,9 +28,16 @@ CYRILLIC, CYRILLIC_UPPER = "абвгдежзийклмнопрстуфхцчшщ
 
 # Patterns by kind, tried in this order at each place.  All start at a word's beginning and most
 # use possessive repetition, so text without entities is read once.
-NAME_PART = r"\p{Lu}[\p{L}\p{M}'’-]+"
+# A word of a name, without the ending of a genitive.
+NAME_PART = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{L})(?!s(?!\p{L})))++"
+NAME_WORD = r"(?<![\p{L}\p{M}\p{N}_])" + NAME_PART
+# Words that begin a sentence after a name rather than belong to it.
+NOT_NAMES = "The|He|She|It|They|We|You|And|But|In|On|At|Der|Die|Das|Er|Sie|Es|Und|Le|La|Les|Il|Elle|Et|El|Ella|Он|Она|Они|Но"
 MALE = r"Mr\.?|Sir|Herrn?|M\.|Monsieur|Señor|Sr\.|Don|господин|г-н"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Frau|Mme\.?|Mlle\.?|Madame|Señora|Sra\.|Doña|госпожа|г-жа"
+TITLE = rf"(?:{MALE}|{FEMALE}|Dr\.?|Doctor|Prof\.?|Professor|Docteur|Professeur|Doktor|Dra\.|Доктор|доктор|Профессор|профессор)"
+# Titles may follow each other, as in Frau Dr.
+ADDRESS = rf"{TITLE}\s{{1,2}}(?:{TITLE}\s{{1,2}}){{0,2}}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 # Between a phone number's digits; at most two of them follow each other.
@@ -47,7 +55,7 @@ PATTERNS = {
     # Numbers of the North American plan, then any with a country's prefix or a leading 0, then local ones.
     "phone": rf"\+1(?:{GAP}\d){{10}}(?!\w)|\+\d(?:{GAP}\d){{7,14}}(?!\w)|(?!{DATE})\(?0(?!00)\d(?:{GAP}\d){{6,13}}(?![\w-])|"
              r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "name": rf"(?:{MALE}|{FEMALE})\s{{1,2}}{NAME_PART}(?:\s{NAME_PART}){{0,2}}",
+    "name": rf"{ADDRESS}{NAME_PART}(?:\s(?!(?:{NOT_NAMES})(?!\p{{L}})){NAME_PART}){{0,2}}",
 }
 ENTITY = r"(?<![\p{L}\p{N}_@])(?=[+(\p{L}\p{N}_.%-])(?:" + "|".join(PATTERNS.values()) + ")"
 # Given names to choose from: Latin male, Latin female, Cyrillic male, Cyrillic female.
@@ -74,14 +82,14 @@ def kind_of(entity: Column) -> Column:
 
 def cue_of(entity: Column, kind: Column) -> Column:
     """What precedes the value itself: a form of address, or a secret's label."""
-    return (F.when(kind == "name", F.regexp_extract(entity, rf"^(?:{MALE}|{FEMALE})\s+", 0))
+    return (F.when(kind == "name", F.regexp_extract(entity, f"^{ADDRESS}", 0))
             .when(kind == "secret", F.regexp_extract(entity, f"^{SECRET_CUE}", 0)).otherwise(F.lit("")))
 
 
 def values_of(found: DataFrame) -> DataFrame:
     """``found`` (with ``entity``) with ``cue`` and ``parts``: the values that get surrogates, with their kinds.
 
-    The words of a name are values of their own, so that a surname alone still refers to the person.
+    The words of a name are values of their own, so that either alone still refers to the person.
     E-mail and IPv6 addresses mean the same in either case.
     """
     found = found.withColumn("kind", kind_of(F.col("entity")))
@@ -179,6 +187,13 @@ def distinct_surrogates(values: DataFrame, key: str, max_draws: int = MAX_DRAWS)
     raise RuntimeError(f"values without a surrogate of their own after {max_draws} drawings")
 
 
+def _with_names(stretch: Column, names: Column) -> Column:
+    """``stretch`` with each whole word that is in the map ``names`` replaced."""
+    words = F.regexp_extract_all(stretch, F.lit(NAME_WORD), F.lit(0))
+    return F.array_join(F.zip_with(F.split(stretch, NAME_WORD, -1), words, lambda gap, word: F.concat(
+        gap, F.coalesce(names[word], word, F.lit("")))), "")
+
+
 def replace_personal_data(docs: DataFrame, *, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row, text, n_entities``: every row of ``docs`` whole, and its text with surrogates.
 
@@ -192,13 +207,21 @@ def replace_personal_data(docs: DataFrame, *, key: str, id_col: str = "doc_id",
         "id_key", "text_key", "entity", "cue", "at", "part.kind", "part.value")
     chosen = distinct_surrogates(materialise(parts.select("kind", "value").distinct(), "values"), key)
     spelt = parts.join(chosen, ["kind", "value"]).groupBy("id_key", "text_key", "entity", "cue").agg(
-        F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("s"))
+        F.sort_array(F.collect_list(F.struct("at", "surrogate", "kind", "value"))).alias("s"))
     spelt = spelt.withColumn("new", F.concat("cue", F.array_join("s.surrogate", " ")))
-    maps = materialise(spelt.groupBy("id_key", "text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("new")), "replacements")
+    spelt = spelt.withColumn("words", F.transform(F.filter("s", lambda p: p.kind.isin("surname", "male", "female")),
+                                                  lambda p: F.struct(p.value.alias("value"), p.kind.alias("kind"), p.surrogate.alias("surrogate"))))
+    maps = spelt.groupBy("id_key", "text_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("new"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("words"))), asc=False).alias("words"))
+    # A word that is one person's surname and another's given name counts as the surname, which sorts first.
+    first = F.filter("words", lambda w, i: (i == 0) | (F.get("words", i - 1).value != w.value))
+    maps = materialise(maps.select("id_key", "text_key", "new", F.map_from_entries(F.transform(
+        first, lambda w: F.struct(w.value, w.surrogate))).alias("names")), "replacements")
     # Texts move to their replacements at any size: looking for entities once more costs more.
     joined = rows.join(maps.hint("merge"), ["id_key", "text_key"], "left")
     gaps = F.split("text", ENTITY, -1)
+    gaps = F.when(F.size("names") > 0, F.transform(gaps, lambda gap: _with_names(gap, F.col("names")))).otherwise(gaps)
     ends = F.transform(entities(F.col("text")), lambda e: F.col("new")[e])
     text = F.array_join(F.zip_with(gaps, ends, lambda gap, end: F.concat(gap, F.coalesce(end, F.lit("")))), "")
     return joined.select("row", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),
