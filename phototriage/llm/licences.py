@@ -1,7 +1,9 @@
 """Finds the licence of every file: its own notice, or that of the nearest directory above it.
 
-Each line of a text is compared with short licence notices by the cosine of TF-IDF weights, with
-document frequencies counted over all texts.  A licence file (``LICENSE``, ``COPYING`` and the
+Texts are compared with licences by the cosine of TF-IDF weights, with document frequencies counted
+over all texts: each line with short notices, and longer passages with whole licence texts and the
+usual headers of source files.  Such a passage is found by runs of words that it shares with a
+licence, so line breaks, comment signs and text around it don't matter.  An SPDX tag counts as it is.  A licence file (``LICENSE``, ``COPYING`` and the
 like) speaks for its directory; a file without a notice of its own takes the licence of the nearest
 ancestor directory that has one.
 """
@@ -12,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as package_files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,10 +39,35 @@ NOTICES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+GNU_HEADER = ("free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+CC_OPENING = ("Creative Commons {0} 4.0 International Public License. By exercising the Licensed Rights (defined below), You accept "
+              "and agree to be bound by the terms and conditions of this Creative Commons {0} 4.0 International Public License")
+# Headers of source files and openings; whole licences are in the folder licence_texts.
+PASSAGES = [
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")), ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+                   "with the License. You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form "
+                  "or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("CC-BY-4.0", CC_OPENING.format("Attribution")), ("CC-BY-SA-4.0", CC_OPENING.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CC_OPENING.format("Attribution-NonCommercial")),
+]
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[\s(]*([A-Za-z0-9.-]*[A-Za-z0-9])")
+# Words in a row that lead from a text to a passage, and how far apart such runs begin in the passage.
+RUN_WORDS = 5
+RUN_STEP = 7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.75
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-# Lines without any of these words can't reach the least cosine with any notice.
+# Lines without any of these words can't reach the least cosine with any notice; passages are found without them.
 CUE = re.compile(r"licen[cs]e|\bcc0?\b|public domain|mozilla", re.IGNORECASE)
 
 
@@ -47,10 +75,18 @@ def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def passages() -> list[tuple[str, str]]:
+    """Licence names with headers and whole licence texts."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in package_files(__package__).joinpath("licence_texts").iterdir()
+             if f.name.endswith(".txt")]
+    # The Affero licence is the general one under its own name, but for one section.
+    affero = re.sub(r"(?i)GNU General", "GNU Affero General", dict(texts)["GPL-3.0"])
+    return [*PASSAGES, *sorted(texts), ("AGPL-3.0", affero)]
+
+
 def document_frequencies(files: DataFrame, text_col: str) -> tuple[dict[str, int], int]:
-    """In how many texts each term of the notices occurs, and the number of texts."""
-    vocabulary = sorted(set().union(*map(terms, NOTICES.values())))
-    known = frozenset(vocabulary)
+    """In how many texts each term of the notices and passages occurs, and the number of texts."""
+    known = frozenset().union(*map(terms, [*NOTICES.values(), *(text for _, text in passages())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = Counter(), 0
@@ -62,26 +98,55 @@ def document_frequencies(files: DataFrame, text_col: str) -> tuple[dict[str, int
         yield pa.RecordBatch.from_pydict({"term": list(counts), "n": list(counts.values())})
 
     rows = files.select(F.col(text_col).alias("text")).mapInArrow(run, "term string, n bigint")
-    found = {r.term: r.n for r in rows.groupBy("term").agg(F.sum("n").alias("n")).collect()}  # a row for each term of the notices
+    found = {r.term: r.n for r in rows.groupBy("term").agg(F.sum("n").alias("n")).collect()}  # a row for each known term
     return found, found.pop("", 0)
 
 
 class NoticeMatcher:
-    """Cosines of lines to the notices.  Terms that no notice has weigh as much as the rarest."""
+    """Cosines of texts to notices and passages.  Terms that none of them has weigh as much as the rarest."""
 
     def __init__(self, frequencies: dict[str, int], n: int):
         self.rarest = math.log(n + 1) + 1
-        self.weight = {t: math.log((n + 1) / (frequencies.get(t, 0) + 1)) + 1 for t in set().union(*map(terms, NOTICES.values()))}
+        self.weight = {t: math.log((n + 1) / (frequencies.get(t, 0) + 1)) + 1 for t in set().union(*map(terms, [*NOTICES.values(), *(text for _, text in passages())]))}
         self.notices = {name: self._vector(text) for name, text in NOTICES.items()}
+        self.passages, self.runs = [], {}
+        for name, text in passages():
+            words = TERM.findall(text.lower())
+            for at in range(0, len(words) - RUN_WORDS + 1, RUN_STEP):
+                self.runs.setdefault(tuple(words[at:at + RUN_WORDS]), []).append((len(self.passages), at))
+            self.passages.append((name, len(words), self._weighted(Counter(words))))
 
     def _vector(self, text: str) -> dict[str, float]:
-        raw = {t: c * self.weight.get(t, self.rarest) for t, c in terms(text).items()}
+        return self._weighted(terms(text))
+
+    def _weighted(self, counts: Counter) -> dict[str, float]:
+        raw = {t: c * self.weight.get(t, self.rarest) for t, c in counts.items()}
         norm = math.sqrt(sum(v * v for v in raw.values())) or 1.0
         return {t: v / norm for t, v in raw.items()}
 
-    def best(self, text: str | None) -> tuple[str | None, float]:
-        """The notice closest to any line of ``text`` and its cosine; ties go to the first by name."""
+    def _best_passage(self, text: str) -> tuple[str | None, float]:
+        """The passage closest to a stretch of ``text`` as long as itself, and its cosine."""
+        words = TERM.findall(text.lower())
+        places = {}
+        for at, run in enumerate(zip(*(words[i:] for i in range(RUN_WORDS)))):
+            for number, offset in self.runs.get(run, ()):
+                places.setdefault(number, Counter())[max(0, at - offset)] += 1
         found = (None, 0.0)
+        for number, starts in places.items():
+            name, length, passage = self.passages[number]
+            for start, _ in starts.most_common(3):
+                vector = self._weighted(Counter(words[start:start + length]))
+                cosine = sum(v * passage.get(t, 0.0) for t, v in vector.items())
+                if cosine >= LEAST_COSINE and (-cosine, name) < (-found[1], found[0] or "~"):
+                    found = (name, cosine)
+        return found
+
+    def best(self, text: str | None) -> tuple[str | None, float]:
+        """The licence closest to any line or passage of ``text`` and its cosine; ties go to the first by name."""
+        tag = SPDX_TAG.search(text or "")
+        if tag and tag[1] not in ("NONE", "NOASSERTION"):
+            return re.sub("-(only|or-later)$", "", tag[1]), 1.0
+        found = self._best_passage(text or "")
         for line in {x for x in (text or "").splitlines() if CUE.search(x)} if CUE.search(text or "") else ():
             for sentence in {line, *re.split(r"(?<=[.!?])\s+(?=[A-Z])", line)}:
                 vector = self._vector(sentence)

@@ -16,6 +16,17 @@ def test_own_and_inherited_licences(spark):
         "x/f.txt": ("MIT", ""), "x/y/LICENSE-note.txt": ("GPL-3.0", "x/y"), "g.txt": ("Apache-2.0", None)}
 
 
+def test_whole_licences_and_headers_without_a_title(spark):
+    texts = dict(licences.passages())
+    header = ("# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\nimport foo\n")
+    files = {f"{name}/LICENSE": f"Copyright (c) 2020 Jo Doe\n\n{text}" for name, text in texts.items()}
+    files |= {"MIT/a.py": "# SPDX-License-Identifier: MIT\n", "GPL-2.0/a.c": header.format(2), "GPL-3.0/a.c": header.format(3),
+              "GPL-2.0/b.c": "// SPDX-License-Identifier: GPL-2.0-or-later", "BSD-3-Clause/deep/a.txt": "plain"}
+    found = licences.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: path.split("/")[0] for path in files}
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = licences.scan_licences(odd_docs, path_col="doc_id")
     assert found.count() == odd_docs.count() and found.filter("license is not null").isEmpty()
