@@ -92,7 +92,7 @@ def labelled_sample(docs: DataFrame, *, text_col: str, label_col: str, order: Co
         F.col(label_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(order).alias("h"))
     sizes = rows.groupBy("lang").count()
     unit = (F.col("h") / F.lit(2.0 ** 64)) + F.lit(0.5)
-    thinned = rows.join(F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(1000)), "lang").filter(
+    thinned = rows.join(sizes, "lang").filter(
         unit * F.col("count") < F.lit(per_language * 1.2 + 50))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", F.xxhash64("text")))
     return thinned.withColumn("n", rank).filter(F.col("n") <= per_language).select("lang", "text")

@@ -19,6 +19,12 @@ def test_the_label_of_a_held_out_text_is_not_used(spark, mid_dir):
     assert a == b
 
 
+def test_rare_labels_are_sampled_too(spark):
+    docs = spark.range(2401).selectExpr("id AS doc_id", "concat('text ', id) AS text", "concat('l', id div 2) AS lang")
+    sample = language.labelled_sample(docs, text_col="text", label_col="lang", order=F.col("doc_id"), per_language=5)
+    assert sample.select("lang").distinct().count() == 1201
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = language.fit_on_documents(odd_docs)
     found = language.identify(odd_docs, model, keep=[F.col("doc_id")]).collect()
