@@ -19,6 +19,7 @@ from phototriage.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 # Text handed to NumPy at once: its working arrays take some tens of bytes for each text byte.
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1024
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -32,10 +33,10 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def text_blocks(batch: pa.RecordBatch, column: str, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices whose texts hold about ``max_bytes`` (one longer text is a slice alone)."""
+    """``batch`` in slices of ``BLOCK_ROWS`` rows at most whose texts hold about ``max_bytes`` (one longer text is a slice alone)."""
     start, held = 0, 0
     for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-        if held and held + (n or 0) > max_bytes:
+        if i - start == BLOCK_ROWS or held and held + (n or 0) > max_bytes:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n or 0

@@ -19,11 +19,11 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phototriage.llm.common import text_blocks
+from phototriage.llm.common import materialise, text_blocks
 
 FEATURES = 4096
-# Labelled texts of one language that training uses at most.
-SAMPLE_PER_LANGUAGE = 600
+# Labelled texts that training uses at most: of one language, and of all together.
+SAMPLE_PER_LANGUAGE, SAMPLE_ROWS = 600, 20_000
 UNDETERMINED = "und"
 # ISO 639-1 codes by language family; a language not listed is a family of its own.
 FAMILIES = {
@@ -64,65 +64,84 @@ def trigram_features(texts: list[str]) -> np.ndarray:
     return roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1e-9)
 
 
-def fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights of a linear support vector machine (squared hinge), the last one its offset.
+def fit_machines(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
+    """Weights of linear support vector machines (squared hinge), one for each column of ``positive``.
 
-    Both classes weigh the same whatever their sizes.  Accelerated gradient steps; the step
-    length follows from the largest possible curvature, so the fit needs no tuning.
+    The last row holds the offsets.  Both classes of a machine weigh the same whatever their sizes.
+    Accelerated gradient steps; the step length follows from the largest possible curvature, so the
+    fit needs no tuning.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    y = np.where(positive, 1.0, -1.0).astype(x.dtype)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(x.dtype)
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+    y = np.where(positive, 1, -1).astype(x.dtype)
+    share = np.where(positive, 0.5 / np.maximum(1, positive.sum(axis=0)), 0.5 / np.maximum(1, (~positive).sum(axis=0))).astype(x.dtype)
+    weights = ahead = np.zeros((x.shape[1] + 1, y.shape[1]), x.dtype)
     rate = 1 / (2 * 2 + penalty)  # rows have squared length 2 with the offset
     for k in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        step = ahead - rate * (penalty * ahead - 2 * x.T @ (share * slack * y))
-        ahead, weights = step + k / (k + 3) * (step - weights), step
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        step = ahead - rate * (penalty * ahead - 2 * np.vstack([x.T @ pull, pull.sum(axis=0)]))
+        ahead, weights = step + x.dtype.type(k / (k + 3)) * (step - weights), step
     return weights
 
 
-def labelled_sample(docs: DataFrame, *, text_col: str, label_col: str, order: Column, per_language: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, *, text_col: str, label_col: str, order: Column, per_language: int,
+                    in_all: int = SAMPLE_ROWS) -> DataFrame:
     """``lang, text``: up to ``per_language`` rows of each language, those of smallest hash of ``order``.
 
-    Rows are first thinned by their hash to a little over the number wanted, so that a language
-    with most of the rows doesn't reach one task whole.
+    With many languages each gets an equal share of ``in_all`` rows, one at least.  The hashes alone
+    tell which rows these are, so no text is shuffled.
     """
     rows = docs.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(label_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(order).alias("h"))
-    sizes = rows.groupBy("lang").count()
+        F.col(label_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(order, text_col).alias("h"))
+    # Small tables, stored so that Spark knows their size: one row for each language.
+    sizes = materialise(rows.groupBy("lang").count(), "languages")
+    wanted = max(1, min(per_language, in_all // max(1, sizes.count())))
+    # Hashes are thinned to a little over the number wanted, so that none of the languages' groups is large.
     unit = (F.col("h") / F.lit(2.0 ** 64)) + F.lit(0.5)
-    thinned = rows.join(sizes, "lang").filter(
-        unit * F.col("count") < F.lit(per_language * 1.2 + 50))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", F.xxhash64("text")))
-    return thinned.withColumn("n", rank).filter(F.col("n") <= per_language).select("lang", "text")
+    thinned = rows.select("lang", "h").join(sizes, "lang").filter(unit * F.col("count") < F.lit(wanted * 1.2 + 50))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    last = materialise(thinned.distinct().withColumn("n", rank).filter(F.col("n") <= wanted).groupBy("lang").agg(
+        F.max("h").alias("last")), "language-sample")
+    chosen = rows.join(last, "lang").filter("h <= last")
+    return chosen.select("lang", "text", "h")
 
 
 def fit_languages(sample: DataFrame) -> LanguageModel:
-    """Fit the machines on ``sample`` (``lang, text``), whose size the caller bounds."""
+    """Fit the machines on ``sample`` (``lang, text, h``), whose size the caller bounds.
+
+    Rows of equal texts count once.  Only the features that a text has reach the driver.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 x = trigram_features(block.column("text").to_pylist())
+                held = [np.flatnonzero(r) for r in x]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("lang"), pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())],
-                    names=["lang", "x"])
+                    [block.column("lang"), block.column("h"), pa.array([i.astype(np.uint16).tobytes() for i in held], pa.binary()),
+                     pa.array([r[i].astype(np.float16).tobytes() for r, i in zip(x, held)], pa.binary())],
+                    names=["lang", "h", "at", "x"])
 
-    rows = sample.mapInArrow(run, "lang string, x binary").toArrow().sort_by([("lang", "ascending"), ("x", "ascending")])
-    lang = np.array(rows.column("lang").to_pylist(), object)
-    if not len(lang):
+    found = sample.mapInArrow(run, "lang string, h bigint, at binary, x binary").toArrow()
+    found = found.sort_by([("lang", "ascending"), ("h", "ascending")])
+    if not found.num_rows:
         return LanguageModel()
-    x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float16).reshape(len(lang), FEATURES).astype(np.float32)
+    lang, h = np.array(found.column("lang").to_pylist(), object), found.column("h").to_numpy()
+    first = np.append(True, (lang[1:] != lang[:-1]) | (h[1:] != h[:-1]))
+    lang = lang[first]
+    x = np.zeros((len(lang), FEATURES), np.float32)
+    for i, row in enumerate(np.flatnonzero(first).tolist()):
+        x[i, np.frombuffer(found.column("at")[row].as_py(), np.uint16)] = np.frombuffer(found.column("x")[row].as_py(), np.float16)
     model = LanguageModel()
     for code in sorted(set(lang)):
         model.languages.setdefault(FAMILY_OF.get(code, code), []).append(code)
     family = np.array([FAMILY_OF.get(code, code) for code in lang], object)
-    for name in model.languages:
-        model.families[name] = fit_machine(x, family == name)
+    names = list(model.languages)
+    for start in range(0, len(names), 256):
+        some = names[start:start + 256]
+        model.families |= zip(some, fit_machines(x, family[:, None] == np.array(some, object)).T)
+    for name in names:
         for a, b in combinations(model.languages[name], 2):
             rows_ab = (lang == a) | (lang == b)
-            model.pairs[a, b] = fit_machine(x[rows_ab], lang[rows_ab] == a)
+            model.pairs[a, b] = fit_machines(x[rows_ab], (lang[rows_ab] == a)[:, None])[:, 0]
     return model
 
 

@@ -34,3 +34,14 @@ def test_odd_rows(odd_docs, no_docs):
     kept = language.drop_unidentified(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == 6
     assert language.drop_unidentified(no_docs).count() == 0
+
+
+def test_a_thousand_languages(spark):
+    """Each label has words of its own; the sample is shared out among all of them."""
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('l', id % 1000) AS lang", """
+        concat_ws(' ', transform(sequence(1, 12), i -> translate(cast((id % 1000) * 7919 + 1000003 * (i % 4) AS string), '0123456789', 'abcdefghij')))
+        AS text""").withColumn("text", F.concat("text", F.lit(" "), F.translate(F.col("doc_id").cast("string"), "0123456789", "klmnopqrst")))
+    sample = language.labelled_sample(docs, text_col="text", label_col="lang", order=F.col("doc_id"), per_language=600, in_all=3000)
+    assert sample.count() == 3000 and sample.select("lang").distinct().count() == 1000
+    found = language.identify(docs, language.fit_languages(sample), keep=[F.col("doc_id"), F.col("lang")])
+    assert found.filter("lang = lang_pred").count() > 0.98 * docs.count()
