@@ -104,11 +104,12 @@ class WordIds(dict):
 
     The tokenizer never joins characters across ASCII white space, nor Latin letters with the marks
     below, so a text's ids are those of its words in turn, and a word's are those of its letters and
-    of the marks at its end.  Each word is encoded when it first turns up; at ``MOST_WORDS`` words
-    the store starts afresh.  Keys are words as UTF-8.
+    and of the marks at its end.  A word is encoded when it first turns up; at ``MOST_WORDS`` words
+    the store starts afresh, and words over ``LONGEST`` bytes are never stored, so it stays below some
+    200 MB in any script.  Keys are words as UTF-8.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS, LONGEST = 500_000, 48
     MARKS = ".,;:!?%*&$#|"
 
     def __init__(self, tokenizer):
@@ -126,6 +127,8 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, raw: bytes) -> bytes:
+        if len(raw) > self.LONGEST:
+            return self._plain(raw.decode())
         self[raw] = ids = self._word(raw.decode())
         return ids
 
@@ -153,9 +156,7 @@ def word_ids(path: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordIds(tokenizer)
+    return WordIds(Tokenizer.from_file(path))
 
 
 def token_pieces(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None,

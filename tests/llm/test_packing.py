@@ -42,7 +42,6 @@ def test_plan_places_every_piece_once():
 def test_ids_by_words_are_the_ids_of_the_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     coder, plain = packing.word_ids(path), Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rng = random.Random(1)
     parts = [*"aAzé\u0301\u0338ΣσßİĐ漢字١2½'’\"-.,!%*&$#|<>()\n\t \x0b\x1c\x85\u00a0\u2028\u200b\ufeff\U0001f600", "'s", "'ll",
              "<|endoftext|>", "</w>", "tion", "THE", " the ", "..."]
