@@ -25,18 +25,27 @@ UNKNOWN_PENALTY = 10.0
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces in order of rank with log-probabilities by Zipf's law; control pieces and bytes score 0."""
+    """Pieces in order of rank with their log-probabilities; control pieces and bytes score 0.
+
+    A merge vocabulary has ranks for scores, which fall by whole steps; its pieces get
+    log-probabilities by Zipf's law instead.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     odd = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(len(model))]
-    return [(model.id_to_piece(i), 0.0 if o else -math.log(i + 1)) for i, o in enumerate(odd)]
+    scores = [model.get_score(i) for i in range(len(model))]
+    ranked = all(s == round(s) for s in scores)
+    return [(model.id_to_piece(i), 0.0 if o else -math.log(i + 1) if ranked else s) for i, (o, s) in enumerate(zip(odd, scores))]
 
 
 class PieceCounter(dict):
-    """Number of pieces by word (as UTF-8); words are counted when they first turn up."""
+    """Number of pieces by word (as UTF-8); words are counted when they first turn up.
+
+    At ``MOST_WORDS`` words the store starts afresh; words over ``LONGEST`` bytes are never stored.
+    """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS, LONGEST = 500_000, 48
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         import ahocorasick
@@ -49,7 +58,9 @@ class PieceCounter(dict):
         self.unknown = min(s for _, s in vocabulary) - UNKNOWN_PENALTY
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = n = self.count_pieces(SPACE + word.decode())
+        n = self.count_pieces(SPACE + word.decode())
+        if len(word) <= self.LONGEST:
+            self[word] = n
         return n
 
     def count_pieces(self, text: str) -> int:
