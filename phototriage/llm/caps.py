@@ -212,20 +212,21 @@ def linked_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: st
     """``id, n_links, component_id`` for every row of ``vectors``.
 
     ``n_links`` counts the other vectors at a cosine of at least ``threshold``, ``component_id`` is
-    the smallest id reachable over such links.  Vectors that are null, zero, of another length than
-    most, or have null or non-finite components link with nothing.  Equal vectors are compared once
-    and count as often as they occur; rows without an id stay alone.
+    the smallest id reachable over such links.  Vectors that are null or zero, or have null or
+    non-finite components, link with nothing; the others link with vectors of their own length, for
+    each of which the search runs once.  Equal vectors are compared once and count as often as they
+    occur; rows without an id stay alone.
     """
     vec = F.col(vector_col).cast("array<float>")
     rows = materialise(vectors.select(F.col(id_col).cast("bigint").alias("id"), vec.alias("vec")), "vectors")
     finite = F.forall("vec", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vec", lambda v: v != 0)
     usable = rows.filter(F.col("id").isNotNull() & F.coalesce(finite, F.lit(False)))
-    lengths = usable.groupBy(F.size("vec").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if lengths is None:
-        return rows.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    distinct = materialise(usable.filter(F.size("vec") == lengths["dims"]).groupBy("vec").agg(
+    distinct = materialise(usable.groupBy("vec").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    links = materialise(vector_links(distinct.select("node", "copies", "vec"), distinct.count(), lengths["dims"], threshold), "links")
+    links = rows.sparkSession.createDataFrame([], "node bigint, other bigint, links bigint")
+    for dims, n in sorted(distinct.groupBy(F.size("vec")).count().filter("count > 1").collect()):
+        same = distinct.filter(F.size("vec") == dims).select("node", "copies", "vec")
+        links = links.unionByName(materialise(vector_links(same, n, dims, threshold), "links"))
     roots = component_roots(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = distinct.join(totals, "node", "left").join(roots, "node", "left").select(

@@ -54,6 +54,19 @@ def test_pairs_at_the_threshold_share_as_many_caps_at_any_size(n):
     assert np.mean(np.array(shared) == 0) < 0.01
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for dims, n in ((64, 30), (20, 12), (3, 4), (1, 2)):
+        for _ in range(n):
+            x = rng.standard_normal(dims)
+            rows += [(len(rows) + k, [float(v) for v in x * (k + 1)]) for k in range(2)]
+    found = caps.linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    component = {r.id: r.component_id for r in found}
+    assert len(found) == len(rows) and all(component[i] == component[i ^ 1] for i in component)
+    assert all(len(rows[i][1]) == len(rows[c][1]) for i, c in component.items())
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [inf, 0.0]), (7, [None, 1.0]),
