@@ -60,7 +60,10 @@ PASSAGES = [
     ("CC-BY-4.0", CC_OPENING.format("Attribution")), ("CC-BY-SA-4.0", CC_OPENING.format("Attribution-ShareAlike")),
     ("CC-BY-NC-4.0", CC_OPENING.format("Attribution-NonCommercial")),
 ]
-SPDX_TAG = re.compile(r"SPDX-License-Identifier:[\s(]*([A-Za-z0-9.-]*[A-Za-z0-9])")
+SPDX_NAME = r"\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
+SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)")
+# A sentence that says which licence does not hold.
+DENIAL = re.compile(r"\b(?:not|never|no longer)\s+(?:\w+\s+)?(?:licen[cs]ed|released|available|distributed|covered)\b", re.IGNORECASE)
 # Words in a row that lead from a text to a passage, and how far apart such runs begin in the passage.
 RUN_WORDS = 5
 RUN_STEP = 7
@@ -130,11 +133,11 @@ class NoticeMatcher:
         places = {}
         for at, run in enumerate(zip(*(words[i:] for i in range(RUN_WORDS)))):
             for number, offset in self.runs.get(run, ()):
-                places.setdefault(number, Counter())[max(0, at - offset)] += 1
+                places.setdefault(number, set()).add(max(0, at - offset))
         found = (None, 0.0)
         for number, starts in places.items():
             name, length, passage = self.passages[number]
-            for start, _ in starts.most_common(3):
+            for start in sorted(starts):
                 vector = self._weighted(Counter(words[start:start + length]))
                 cosine = sum(v * passage.get(t, 0.0) for t, v in vector.items())
                 if cosine >= LEAST_COSINE and (-cosine, name) < (-found[1], found[0] or "~"):
@@ -142,13 +145,19 @@ class NoticeMatcher:
         return found
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence closest to any line or passage of ``text`` and its cosine; ties go to the first by name."""
+        """The licence closest to any line or passage of ``text`` and its cosine; ties go to the first by name.
+
+        An SPDX tag may name several licences; then the whole expression is returned.
+        """
         tag = SPDX_TAG.search(text or "")
-        if tag and tag[1] not in ("NONE", "NOASSERTION"):
-            return re.sub("-(only|or-later)$", "", tag[1]), 1.0
+        if tag and tag[1].strip("()") not in ("NONE", "NOASSERTION"):
+            names = re.sub(r"-(?:only|or-later)(?![\w.+-])", "", tag[1])
+            return names if " " in names and names.count("(") == names.count(")") else re.sub("[()]", "", names), 1.0
         found = self._best_passage(text or "")
         for line in {x for x in (text or "").splitlines() if CUE.search(x)} if CUE.search(text or "") else ():
             for sentence in {line, *re.split(r"(?<=[.!?])\s+(?=[A-Z])", line)}:
+                if DENIAL.search(sentence):
+                    continue
                 vector = self._vector(sentence)
                 for name, notice in self.notices.items():
                     cosine = sum(v * vector.get(t, 0.0) for t, v in notice.items())

@@ -27,6 +27,18 @@ def test_whole_licences_and_headers_without_a_title(spark):
     assert {r.path: r.license for r in found} == {path: path.split("/")[0] for path in files}
 
 
+def test_every_place_and_every_name_counts(spark):
+    gnu = dict(licences.PASSAGES)["LGPL-3.0"]
+    partial = " ".join(gnu.split()[:16]) + " and so on, " + "word " * 40
+    files = {"partial": partial * 4, "whole": partial * 4 + gnu, "both": "# SPDX-License-Identifier: MIT OR Apache-2.0\n",
+             "nested": "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND MIT */",
+             "one": "SPDX-License-Identifier: (MIT)", "denied": "This file is not licensed under the Apache License, Version 2.0."}
+    found = {r.path: r.own_license for r in licences.scan_licences(
+        spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert found == {"partial": None, "whole": "LGPL-3.0", "both": "MIT OR Apache-2.0",
+                     "nested": "(GPL-2.0 WITH Linux-syscall-note) AND MIT", "one": "MIT", "denied": None}
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = licences.scan_licences(odd_docs, path_col="doc_id")
     assert found.count() == odd_docs.count() and found.filter("license is not null").isEmpty()
