@@ -43,6 +43,9 @@ SECRET_CUE = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key
 # Between a phone number's digits; at most two of them follow each other.
 GAP = r"[ \u00a0\u202f./()-]{0,2}"
 DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
+# Digits grouped by thousands are an amount, unless a word before them says otherwise.
+GROUPED = r"\d{1,3}(?:[ \u00a0\u202f.]\d{3})+(?![ .]?\d)"
+CALL = r"(?i:call|phone|mobile|fax|tel|telefon|tél|mobil|handy|тел)[.:]{0,2} "
 HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\.[A-Za-z]{2,}",
@@ -54,7 +57,7 @@ PATTERNS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     # Numbers of the North American plan, then any with a country's prefix or a leading 0, then local ones.
     "phone": rf"\+1(?:{GAP}\d){{10}}(?!\w)|\+\d(?:{GAP}\d){{7,14}}(?!\w)|(?!{DATE})\(?0(?!00)\d(?:{GAP}\d){{6,13}}(?![\w-])|"
-             r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+             rf"(?:(?<={CALL})|(?!{GROUPED}))(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?![\w-])",
     "name": rf"{ADDRESS}{NAME_PART}(?:\s(?!(?:{NOT_NAMES})(?!\p{{L}})){NAME_PART}){{0,2}}",
 }
 ENTITY = r"(?<![\p{L}\p{N}_@])(?=[+(\p{L}\p{N}_.%-])(?:" + "|".join(PATTERNS.values()) + ")"
