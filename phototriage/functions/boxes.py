@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Corners of usable boxes stay below this, so they and their differences are whole numbers of 32 bits.
+LARGEST_CORNER = 1 << 30
+
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent.  'nan', 'inf' and empty text do not match.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -108,6 +111,14 @@ def box_text(xc: Column, yc: Column, w: Column, h: Column) -> Column:
     return F.concat_ws(",", *[c.cast("string") for c in (xc, yc, w, h)])
 
 
+def corners_fit(*corners: Column) -> Column:
+    """True when every corner is a number below ``LARGEST_CORNER``; false for null, NaN and infinity."""
+    fit = F.lit(True)
+    for c in corners:
+        fit = fit & F.coalesce(F.abs(c) < F.lit(float(LARGEST_CORNER)), F.lit(False))
+    return fit
+
+
 def iou_expr(a: Column, b: Column) -> Column:
     """IoU of two structs with float corners ``fx1, fy1, fx2, fy2``; 0 when the union is 0."""
     zero = F.lit(0.0)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phototriage.functions.boxes import iou_expr
+from phototriage.functions.boxes import corners_fit, iou_expr
 
 BOX_FIELDS = ("fx1", "fy1", "fx2", "fy2")
 
@@ -39,18 +39,19 @@ def suppress_per_group(detections: DataFrame, group_cols: list[str], *, iou: flo
     """One row per group with ``kept``: the surviving boxes in kept order.
 
     Only rows carrying the group's latest ``latest_col`` take part (a re-run of the detector
-    replaces the earlier run), then boxes under ``min_conf`` are dropped, then greedy
-    suppression runs by confidence descending, ``id_col`` ascending.  Groups whose boxes are all
-    dropped get an empty ``kept``.
+    replaces the earlier run), then boxes under ``min_conf`` and boxes without usable corners (see
+    :func:`unusable_boxes`) are dropped, then greedy suppression runs by confidence descending,
+    ``id_col`` ascending.  Groups whose boxes are all dropped get an empty ``kept``.
     """
     fields = [(-F.col("conf")).alias("neg_conf"), F.col(id_col).alias("box_id")]
     fields += [F.col(c) for c in BOX_FIELDS] + [F.col("conf")]
     fields += [F.col(c) for c in carry]
     if latest_col is not None:
         fields.append(F.col(latest_col).alias("_at"))
-    item = F.struct(*fields)
+    usable = corners_fit(*[F.col(c) for c in BOX_FIELDS])
     if min_conf is not None:
-        item = F.when(F.col("conf") >= F.lit(float(min_conf)), item)
+        usable = usable & (F.col("conf") >= F.lit(float(min_conf)))
+    item = F.when(usable, F.struct(*fields))
     aggs = [F.collect_list(item).alias("_boxes")]
     if latest_col is not None:
         aggs.append(F.max(latest_col).alias("_latest"))
@@ -62,6 +63,12 @@ def suppress_per_group(detections: DataFrame, group_cols: list[str], *, iou: flo
     return grouped.select(*group_cols, kept_boxes_column(ordered, iou, max_boxes).alias("kept"))
 
 
+def unusable_boxes(detections: DataFrame) -> DataFrame:
+    """Detector rows that no job uses, since a corner is no number or far outside any picture, with the reason."""
+    bad = ~corners_fit(*[F.col(c) for c in BOX_FIELDS])
+    return detections.filter(bad).select("det_id", "photo_id", "run_id", *BOX_FIELDS, F.lit("bad_corner").alias("reason"))
+
+
 def suppressed_rows(detections: DataFrame, *, group_col: str = "photo_id", iou: float = 0.3,
                     min_conf: float | None = 0.25, max_boxes: int | None = 300,
                     latest_col: str | None = "detected_at") -> DataFrame:

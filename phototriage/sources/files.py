@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from phototriage.functions.names import IMAGE_EXTENSIONS, is_image_name
 
+def image_glob(extensions=IMAGE_EXTENSIONS) -> str:
+    """A filter for file names with one of the extensions, in any case."""
+    return "{" + ",".join(_case_free_glob(e) for e in extensions) + "}"
+
+
 # Case-insensitive globs for the image extensions: Spark's glob filter is case-sensitive.
 def _case_free_glob(ext: str) -> str:
     return "*." + "".join(f"[{c.lower()}{c.upper()}]" for c in ext)
@@ -24,8 +29,7 @@ def list_image_files(spark: SparkSession, folder: str, extensions=IMAGE_EXTENSIO
 
     A folder that does not exist raises, so a mistyped folder is reported, never silently empty.
     """
-    glob = "{" + ",".join(_case_free_glob(e) for e in extensions) + "}"
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", image_glob(extensions))
                .option("recursiveFileLookup", str(recursive).lower()).load(folder))
     files = listing.select("path", "length", "modificationTime")
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
@@ -41,8 +45,7 @@ def read_images(spark: SparkSession, folder: str, extensions=IMAGE_EXTENSIONS) -
     Pixels stay in Spark's image struct (8-bit, BGR).  A file that cannot be decoded keeps its
     row with ``error = 'undecodable'`` and no size, so quarantines can list it.
     """
-    glob = "{" + ",".join(_case_free_glob(e) for e in extensions) + "}"
-    images = spark.read.format("image").option("pathGlobFilter", glob).load(folder)
+    images = spark.read.format("image").option("pathGlobFilter", image_glob(extensions)).load(folder)
     # The image source spells the origin as a URL; decode it before taking the name.
     path = F.url_decode(F.regexp_replace(F.col("image.origin"), r"^file:(//)?", ""))
     bad = F.col("image.width") < 0
