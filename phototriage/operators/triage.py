@@ -101,7 +101,8 @@ def review(photos: DataFrame, detections: DataFrame, *, dedupe_keys=("name",),
     return nest_results(boxed, min_w=min_w, min_h=min_h, keep=tuple(keep))
 
 
-def _class_sums(classes: Column) -> tuple[Column, Column, Column]:
+def class_sums(classes: Column) -> tuple[Column, Column, Column]:
+    """Usable boxes, unusable boxes and 1 for a photo without boxes."""
     pos = F.aggregate(classes, F.lit(0).cast("bigint"), lambda acc, c: acc + c.cast("bigint"))
     neg = F.size(classes).cast("bigint") - pos
     empty = F.when(F.size(classes) == 0, 1).otherwise(0).cast("bigint")
@@ -110,7 +111,7 @@ def _class_sums(classes: Column) -> tuple[Column, Column, Column]:
 
 def triage_counts(results: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Positive boxes, negative boxes, empty photos and ``all`` (their sum), optionally grouped."""
-    pos, neg, empty = _class_sums(F.col("classes"))
+    pos, neg, empty = class_sums(F.col("classes"))
     parts = results.select(*by, pos.alias("p"), neg.alias("q"), empty.alias("e"))
     agg = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(a)
            for c, a in (("p", "positive"), ("q", "negative"), ("e", "empty"))]

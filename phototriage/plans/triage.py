@@ -13,7 +13,7 @@ from phototriage.functions.boxes import box_text, normalised_from_corners
 from phototriage.functions.decisions import blend_logits, decide
 from phototriage.functions.names import extension, is_image_name, join_path, stem, with_extension
 from phototriage.operators import triage as tr
-from phototriage.operators.suppression import suppressed_rows
+from phototriage.operators.suppression import suppressed_rows, unusable_boxes
 from phototriage.sources.tables import read_table
 
 RESULT_FILTERS = ("all", "positive", "negative")
@@ -39,6 +39,11 @@ def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("photo_id", "folder", "name", F.lit("undecodable").alias("reason"))
 
 
+def detection_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detector boxes that no job can use, with the reason."""
+    return unusable_boxes(read_table(spark, data_dir, "detections"))
+
+
 def triage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive boxes, negative boxes, empty photos and their sum over the upload triage."""
     return tr.summary_rows(tr.triage_counts(review_uploads(spark, data_dir)))
