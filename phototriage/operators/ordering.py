@@ -1,14 +1,11 @@
 """Global order without a single-task window.
 
-``Window.orderBy(...)`` with no partition runs in one task.  Here a global running sum (and
-hence a global rank) is computed in three distributed steps:
+``Window.orderBy(...)`` with no partition runs in one task.  Here rows are dealt to tasks by ranges of
+the order key, sorted there and stored with their place; how many ranges there are follows the size
+of the data.  The totals of the ranges, one small row each, give every range its start.  A rank is
+then the start plus the place, and a running sum the start plus the sum within the range.
 
-1. rows are split into range buckets by a uniform sample of the order key (the rows of smallest
-   hash, capped, so what reaches the driver is bounded whatever the table size);
-2. each bucket's total weight is aggregated (one row per bucket) and turned into offsets;
-3. a window partitioned by bucket computes the running sum inside each bucket, plus its offset.
-
-The order key must be unique per row for a deterministic result, and free of nulls.
+The order key must be unique per row for a deterministic result.
 """
 
 from __future__ import annotations
@@ -16,112 +13,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled rows that reach the driver to place bucket bounds: about 64 per bucket.
-MAX_SAMPLE = 4096
-
+from phototriage.session import checkpoint_root
 
-def _bucket_expr(key: Column, bounds: list, key_type) -> Column:
-    """Index of the range bucket of ``key``: the number of bounds strictly below it.
-
-    A balanced tree of comparisons, so each row makes about log2(len(bounds)) of them.
-    """
-    lits = [(F.struct(*[F.lit(v) for v in b]) if isinstance(b, tuple) else F.lit(b)).cast(key_type)
-            for b in bounds]
+# Bits of a row's number that count rows within its range; those above number the ranges.
+PLACE_BITS = 33
+# Positions that one task looks back on from the end, unless that gives fewer than LEAST_RANGES tasks.
+RANGE_ROWS, LEAST_RANGES = 1 << 20, 64
 
-    def count_below(lo: int, hi: int) -> Column:
-        # Bounds lo..hi-1 are candidates; every bound before lo is below the key.
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > lits[mid], count_below(mid + 1, hi)).otherwise(count_below(lo, mid))
 
-    return count_below(0, len(lits))
+def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` sorted by ranges, stored, with ``_range`` and the place ``_at`` within it (from 0)."""
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn(
+        "_id", F.monotonically_increasing_id()).checkpoint()
+    return placed.select(*df.columns, F.shiftright("_id", PLACE_BITS).alias("_range"),
+                         F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1).alias("_at"))
 
 
-def _order_struct(order_cols: list[Column | str]) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_cols])
+def _with_starts(ranged: DataFrame, sums: list[Column]) -> DataFrame:
+    """``ranged`` with ``_s0, _s1, ...``: each of ``sums`` over all earlier ranges."""
+    names = [f"_s{i}" for i in range(len(sums))]
+    totals = sorted(ranged.groupBy("_range").agg(*[s.alias(n) for s, n in zip(sums, names)]).collect())  # one row a range
+    starts, so_far = [], [0] * len(sums)
+    for number, *own in totals:
+        starts.append((number, *so_far))
+        so_far = [a + (b or 0) for a, b in zip(so_far, own)]
+    table = ranged.sparkSession.createDataFrame(starts, ", ".join(["_range bigint", *[f"{n} bigint" for n in names]]))
+    return ranged.join(F.broadcast(table), "_range")
 
 
-def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column],
-                      n_buckets: int = 64, exclusive: bool = False) -> DataFrame:
+def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column], exclusive: bool = False) -> DataFrame:
     """Add one column per entry of ``weights``: the sum of that weight over rows ordered at or
     before this row (``exclusive`` leaves the row's own weight out).  All sums share one pass.
 
     Order columns ascend; negate a numeric column to order it descending.
     """
-    key = _order_struct(order_cols)
-    names = list(weights)
-    work = df.withColumn("_k", key)
-    for i, name in enumerate(names):
-        work = work.withColumn(f"_w{i}", weights[name])
-    bounds: list = []
-    if n_buckets > 1:
-        # A uniform sample of bounded size: the rows of smallest hash (a map-side top-k).
-        picked = work.select("_k").orderBy(F.xxhash64(F.col("_k"), F.lit(17))).limit(MAX_SAMPLE)
-        sample = [tuple(r["_k"]) for r in picked.collect()]
-        sample.sort(key=lambda t: tuple((v is not None, v) for v in t))
-        step = max(1, len(sample) // n_buckets)
-        bounds = list(dict.fromkeys(sample[step::step]))
-    if len(order_cols) == 1:
-        bounds = [b[0] for b in bounds]
-        bucket_key, key_type = F.col(order_cols[0]), work.schema[order_cols[0]].dataType
-    else:
-        bucket_key, key_type = F.col("_k"), work.schema["_k"].dataType
-    work = work.withColumn("_b", _bucket_expr(bucket_key, bounds, key_type))
-    totals = work.groupBy("_b").agg(*[F.sum(f"_w{i}").alias(f"s{i}") for i in range(len(names))]).collect()
-    frame = Window.partitionBy("_b").orderBy(*[F.col(c) for c in order_cols])
-    frame = frame.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    for i, name in enumerate(names):
-        offsets, acc = {}, 0
-        for r in sorted(totals, key=lambda r: r["_b"]):
-            offsets[r["_b"]] = acc
-            acc += r[f"s{i}"] or 0
-        offset_col = F.lit(0).cast("bigint")
-        for b, o in offsets.items():
-            offset_col = F.when(F.col("_b") == b, F.lit(o).cast("bigint")).otherwise(offset_col)
-        inner = F.coalesce(F.sum(f"_w{i}").over(frame), F.lit(0))
-        work = work.withColumn(name, (inner + offset_col).cast("bigint"))
-    return work.drop("_k", "_b", *[f"_w{i}" for i in range(len(names))])
-
-
-def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column | None = None,
-                     out: str = "running", n_buckets: int = 64, exclusive: bool = False) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (1 by default) over rows ordered at or before this row."""
-    weight = F.lit(1).cast("bigint") if weight is None else weight
-    return with_running_sums(df, order_cols, {out: weight}, n_buckets=n_buckets, exclusive=exclusive)
-
-
-def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", n_buckets: int = 64) -> DataFrame:
+    ranged = _in_ranges(df.withColumns({f"_w{i}": w for i, w in enumerate(weights.values())}), order_cols)
+    ranged = _with_starts(ranged, [F.sum(f"_w{i}") for i in range(len(weights))])
+    frame = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    sums = [(F.col(f"_s{i}") + F.coalesce(F.sum(f"_w{i}").over(frame), F.lit(0))).cast("bigint").alias(name)
+            for i, name in enumerate(weights)]
+    return ranged.select(*df.columns, *sums)
+
+
+def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column, out: str = "running", exclusive: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over rows ordered at or before this row."""
+    return with_running_sums(df, order_cols, {out: weight}, exclusive=exclusive)
+
+
+def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row in the global order of ``order_cols``."""
-    return with_running_sum(df, order_cols, None, out=out, n_buckets=n_buckets)
+    ranged = _with_starts(_in_ranges(df, order_cols), [F.count(F.lit(1))])
+    return ranged.select(*df.columns, (F.col("_s0") + F.col("_at") + 1).alias(out))
 
 
-def with_suffix_max(df: DataFrame, position: str, value: str, out: str = "suffix_max",
-                    n_buckets: int = 64, total: int | None = None) -> DataFrame:
+def with_suffix_max(df: DataFrame, position: str, value: str, out: str = "suffix_max") -> DataFrame:
     """Add ``out``: the largest ``value`` over rows whose ``position`` is at or after this row's.
 
-    ``position`` must be a dense 1-based rank (as made by :func:`with_global_rank`).  Rows are cut
-    into rank ranges; each range's maximum (one small row per range) reaches the driver, and a
-    window inside each range finishes the job.
+    ``position`` must be a dense 1-based rank (as made by :func:`with_global_rank`).  A window runs
+    inside ranges of positions; their maxima, one small row each, say what follows.
     """
-    total = df.count() if total is None else total
-    if total == 0:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    width = max(1, -(-total // n_buckets))
-    work = df.withColumn("_b", F.floor((F.col(position) - 1) / F.lit(width)).cast("int"))
-    maxima = {r["_b"]: r["m"] for r in work.groupBy("_b").agg(F.max(value).alias("m")).collect()}
-    later: dict[int, float | None] = {}
-    running = None
-    for b in sorted(maxima, reverse=True):
-        later[b] = running
-        m = maxima[b]
-        if m is not None:
-            running = m if running is None else max(running, m)
-    after = F.lit(None).cast("double")
-    for b, m in later.items():
-        if m is not None:
-            after = F.when(F.col("_b") == b, F.lit(float(m))).otherwise(after)
-    frame = Window.partitionBy("_b").orderBy(position).rowsBetween(0, Window.unboundedFollowing)
-    inner = F.max(value).over(frame)
-    best = F.when(after.isNull(), inner).otherwise(F.greatest(inner, after))
-    return work.withColumn(out, best).drop("_b")
+    total = df.count()
+    width = max(1, min(RANGE_ROWS, -(-total // LEAST_RANGES)))
+    ranged = df.withColumn("_range", F.floor((F.col(position) - 1) / F.lit(width)).cast("bigint"))
+    later, best = [], None
+    for number, most in sorted(ranged.groupBy("_range").agg(F.max(value)).collect(), key=lambda r: -r[0]):
+        later.append((number, best))
+        best = most if best is None else best if most is None else max(best, most)
+    table = df.sparkSession.createDataFrame(later, f"_range bigint, _later {df.schema[value].dataType.simpleString()}")
+    frame = Window.partitionBy("_range").orderBy(position).rowsBetween(0, Window.unboundedFollowing)
+    joined = ranged.join(F.broadcast(table), "_range")
+    return joined.select(*df.columns, F.greatest(F.max(value).over(frame), F.col("_later")).alias(out))

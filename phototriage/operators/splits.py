@@ -21,9 +21,13 @@ NOISE = -1
 def random_image_split(boxes: DataFrame, val_fraction: float = 0.2, seed: int = 5,
                        key: str = "name") -> DataFrame:
     """One draw per image: ``train`` when ``u > val_fraction``, else ``val``; sizes approximate."""
-    names = boxes.select(key).distinct()
-    u = keyed_uniform(seed, "image_split", F.col(key))
-    return names.select(key, F.when(u > F.lit(float(val_fraction)), "train").otherwise("val").alias("split"))
+    return boxes.select(key).distinct().withColumn("split", image_side(F.col(key), val_fraction, seed))
+
+
+def image_side(name: Column, val_fraction: float = 0.2, seed: int = 5) -> Column:
+    """The side that the image's draw gives it."""
+    u = keyed_uniform(seed, "image_split", name)
+    return F.when(u > F.lit(float(val_fraction)), "train").otherwise("val")
 
 
 def exact_split(items: DataFrame, val_fraction: float = 0.1, seed: int = 5,

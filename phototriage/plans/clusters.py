@@ -14,7 +14,7 @@ from phototriage.operators import clustering as cl
 from phototriage.operators import splits
 from phototriage.operators import vectors as vx
 from phototriage.operators.pairs import approx_pairs
-from phototriage.plans.dataset import annotation_pixels, random_image_split
+from phototriage.plans.dataset import annotation_pixels
 from phototriage.session import checkpoint_root
 from phototriage.sources.tables import read_table
 
@@ -107,9 +107,7 @@ def threshold_cluster_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid annotated boxes with pixel corners, the random split and the cluster-safe split."""
     rows = annotation_pixels(spark, data_dir)
-    split = random_image_split(spark, data_dir)
-    with_split = rows.join(split, "name", "left")
-    out = _dbscan_split(spark, data_dir, with_split)
+    out = _dbscan_split(spark, data_dir, rows.withColumn("split", splits.image_side(F.col("name"))))
     return out.select("name", "box_idx", "photo_id", "xc", "yc", "w", "h", "x1", "y1", "x2", "y2",
                       "label", "split", "cluster", "split_dbscan")
 

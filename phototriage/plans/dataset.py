@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from phototriage.functions.names import with_extension
 from phototriage.operators import annotations as ann
 from phototriage.operators import splits
+from phototriage.sources.annotation_files import read_annotation_files
 from phototriage.sources.tables import read_table
 
 PIXEL_COLS = ("name", "box_idx", "photo_id", "width", "height", "xc", "yc", "w", "h",
@@ -52,6 +53,11 @@ def detector_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.detector_pixels(ann.valid_boxes(annotations, photos))
 
 
+def import_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All annotation CSV files as one table in the order of their records; broken records have a reason."""
+    return read_annotation_files(spark.read.parquet(f"{data_dir}/annotation_files.parquet"))
+
+
 def random_image_split(spark: SparkSession, data_dir: str, val_fraction: float = 0.2,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """One repeatable draw per annotated image name: train or val."""
