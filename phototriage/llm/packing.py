@@ -106,10 +106,10 @@ class WordIds(dict):
     below, so a text's ids are those of its words in turn, and a word's are those of its letters and
     and of the marks at its end.  A word is encoded when it first turns up; at ``MOST_WORDS`` words
     the store starts afresh, and words over ``LONGEST`` bytes are never stored, so it stays below some
-    200 MB in any script.  Keys are words as UTF-8.
+    400 MB in any script.  Keys are words as UTF-8.
     """
 
-    MOST_WORDS, LONGEST = 500_000, 48
+    MOST_WORDS, LONGEST = 1_000_000, 48
     MARKS = ".,;:!?%*&$#|"
 
     def __init__(self, tokenizer):

@@ -57,7 +57,7 @@ PATTERNS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     # Numbers of the North American plan, then any with a country's prefix or a leading 0, then local ones.
     "phone": rf"\+1(?:{GAP}\d){{10}}(?!\w)|\+\d(?:{GAP}\d){{7,14}}(?!\w)|(?!{DATE})\(?0(?!00)\d(?:{GAP}\d){{6,13}}(?![\w-])|"
-             rf"(?:(?<={CALL})|(?!{GROUPED}))(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?![\w-])",
+             rf"(?=[+(\d])(?:(?!{GROUPED})|(?<={CALL}))(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?![\w-])",
     "name": rf"{ADDRESS}{NAME_PART}(?:\s(?!(?:{NOT_NAMES})(?!\p{{L}})){NAME_PART}){{0,2}}",
 }
 ENTITY = r"(?<![\p{L}\p{N}_@])(?=[+(\p{L}\p{N}_.%-])(?:" + "|".join(PATTERNS.values()) + ")"

@@ -45,7 +45,7 @@ class PieceCounter(dict):
     At ``MOST_WORDS`` words the store starts afresh; words over ``LONGEST`` bytes are never stored.
     """
 
-    MOST_WORDS, LONGEST = 500_000, 48
+    MOST_WORDS, LONGEST = 1_000_000, 48
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         import ahocorasick
