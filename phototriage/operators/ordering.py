@@ -21,7 +21,7 @@ PLACE_BITS = 33
 RANGE_ROWS, LEAST_RANGES = 1 << 20, 64
 
 
-def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """``df`` sorted by ranges, stored, with ``_range`` and the place ``_at`` within it (from 0)."""
     checkpoint_root(df.sparkSession)
     placed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumn(
@@ -48,7 +48,7 @@ def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, C
 
     Order columns ascend; negate a numeric column to order it descending.
     """
-    ranged = _in_ranges(df.withColumns({f"_w{i}": w for i, w in enumerate(weights.values())}), order_cols)
+    ranged = in_ranges(df.withColumns({f"_w{i}": w for i, w in enumerate(weights.values())}), order_cols)
     ranged = _with_starts(ranged, [F.sum(f"_w{i}") for i in range(len(weights))])
     frame = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     sums = [(F.col(f"_s{i}") + F.coalesce(F.sum(f"_w{i}").over(frame), F.lit(0))).cast("bigint").alias(name)
@@ -63,7 +63,7 @@ def with_running_sum(df: DataFrame, order_cols: list[str], weight: Column, out:
 
 def with_global_rank(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row in the global order of ``order_cols``."""
-    ranged = _with_starts(_in_ranges(df, order_cols), [F.count(F.lit(1))])
+    ranged = _with_starts(in_ranges(df, order_cols), [F.count(F.lit(1))])
     return ranged.select(*df.columns, (F.col("_s0") + F.col("_at") + 1).alias(out))
 
 

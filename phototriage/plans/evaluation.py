@@ -16,6 +16,7 @@ from phototriage.operators.ordering import with_running_sums, with_suffix_max
 from phototriage.operators.suppression import suppress_per_group
 from phototriage.plans.dataset import annotation_pixels
 from phototriage.plans.triage import folder_predictions
+from phototriage.session import checkpoint_root
 from phototriage.sources.tables import read_table
 
 ANNOTATED_FOLDER = "images"
@@ -81,6 +82,68 @@ def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_scores(matched, truth.count())
 
 
+BLEND_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+
+
+def macro_f1_of(tp: Column, fp: Column, positives: Column, negatives: Column) -> Column:
+    """Unweighted mean F1 of the classes that occur among labels or decisions, from counts."""
+    wrong = fp + positives - tp
+    scores = [F.when(2 * hit + wrong > 0, 2 * hit / (2 * hit + wrong)) for hit in (tp, negatives - fp)]
+    known = F.filter(F.array(*scores), lambda s: s.isNotNull())
+    return F.aggregate(known, F.lit(0.0), lambda a, s: a + s) / F.size(known)
+
+
+def blend_scores(pairs: DataFrame, weights: tuple[float, ...] = BLEND_WEIGHTS) -> DataFrame:
+    """``weight, n, f1_at_zero, best_f1, best_cut`` for ``pairs`` (``label, logit_a, logit_b``).
+
+    The score blends both logits, the weight being that of ``logit_b``; a null or NaN score is class 0
+    at every cut.  Equal scores are counted together before they are ordered, so the order covers
+    distinct scores only.
+    """
+    spark = pairs.sparkSession
+    a, b = F.col("logit_a"), F.col("logit_b")
+    blended = F.array(*[F.struct(F.lit(float(w)).alias("weight"), (a if w == 0 else b if w == 1 else (1 - w) * a + w * b).alias("s")) for w in weights])
+    cells = pairs.select("label", F.explode(blended).alias("b")).select("label", "b.*").groupBy(
+        "weight", F.when(~F.isnan("s"), -F.col("s")).alias("down")).agg(
+        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("q"))
+    checkpoint_root(spark)
+    cells = cells.checkpoint()
+    above = F.coalesce(F.col("down") < 0, F.lit(False))
+    scored = F.col("down").isNotNull()
+    totals = sorted(cells.groupBy("weight").agg(  # one row for each weight
+        F.sum("p"), F.sum("q"), *[F.coalesce(F.sum(F.when(c, F.col(x))), F.lit(0)) for c in (scored, above) for x in "pq"],
+        F.max("down")).collect())
+    before, rows = [0, 0], []
+    for weight, positives, negatives, p, q, p_zero, q_zero, lowest in totals:
+        rows.append((weight, positives, negatives, p, q, p_zero, q_zero, None if lowest is None else -lowest - 1, *before))
+        before = [before[0] + p, before[1] + q]
+    known = spark.createDataFrame(rows, "weight double, positives bigint, negatives bigint, p_all bigint, q_all bigint, p_zero bigint, "
+                                        "q_zero bigint, lowest double, p_before bigint, q_before bigint")
+    # Class 1 at a cut are the scores above it, those before it in falling order.
+    curve = with_running_sums(cells.filter(scored), ["weight", "down"], {"tp": F.col("p"), "fp": F.col("q")}, exclusive=True)
+    cuts = curve.join(F.broadcast(known), "weight").select(
+        "weight", (-F.col("down")).alias("cut"), macro_f1_of(F.col("tp") - F.col("p_before"), F.col("fp") - F.col("q_before"),
+                                                            F.col("positives"), F.col("negatives")).alias("f1"))
+    # One more cut lies below all scores.
+    ends = known.select("weight", F.coalesce("lowest", F.lit(0.0)).alias("cut"),
+                        macro_f1_of(*[F.col(c) for c in ("p_all", "q_all", "positives", "negatives")]).alias("f1"))
+    best = cuts.unionByName(ends).groupBy("weight").agg(F.max("f1").alias("best_f1"), F.max_by("cut", "f1").alias("best_cut"))
+    all_weights = spark.createDataFrame([(float(w),) for w in weights], "weight double")
+    at_zero = macro_f1_of(*[F.col(c) for c in ("p_zero", "q_zero", "positives", "negatives")])
+    return all_weights.join(known, "weight", "left").join(best, "weight", "left").select(
+        "weight", F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0)).alias("n"),
+        F.when(F.col("positives").isNotNull(), at_zero).alias("f1_at_zero"), "best_f1", "best_cut")
+
+
+def tune_classifier_blend(spark: SparkSession, data_dir: str, match_iou: float = 0.5) -> DataFrame:
+    """How well each blend of the two usability classifiers agrees with the hand annotations, and at which cut."""
+    joined = folder_predictions(spark, data_dir).join(truth_boxes(annotation_pixels(spark, data_dir)), "photo_id")
+    matched = joined.withColumn("match", greedy_matches(F.col("kept"), F.col("truth"), match_iou))
+    pairs = F.zip_with("kept", "match", lambda p, i: F.struct(
+        F.get(F.filter("truth", lambda t: t["idx"] == i), 0)["label"].alias("label"), p["logit_a"].alias("logit_a"), p["logit_b"].alias("logit_b")))
+    return blend_scores(matched.select(F.explode(pairs).alias("b")).select("b.*").filter("label IS NOT NULL"))
+
+
 OUTCOMES = [(t, p) for t in ("good", "bad", "none") for p in ("good", "bad", "none") if (t, p) != ("none", "none")]
 
 

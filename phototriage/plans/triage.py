@@ -6,7 +6,7 @@ Each public function takes ``(spark, data_dir)`` -- a session and a folder holdi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phototriage.functions.boxes import box_text, normalised_from_corners
@@ -66,6 +66,37 @@ def triage_by_camera(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("source", "n_photos", "positive", "negative", "empty")
 
 
+def animal_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each camera's uploaded animal photos grouped into visits, with the best usable shot of each.
+
+    A visit ends where more than ``gap_minutes`` pass without a photo.  Photos are ordered within the
+    days of a camera, and the days' last photos tell how a day begins, so no task gets a whole camera.
+    Photos without a time, or from a clock that was never set, are left out.
+    """
+    photos, detections = _tables(spark, data_dir)
+    results = tr.review(tr.uploads(photos), detections, keep=("photo_id", "source", "taken_at"))
+    usable = F.filter(F.zip_with("confs", "classes", lambda p, c: F.when(c == 1, p)), lambda p: p.isNotNull())
+    day = F.col("taken_at").cast("date")
+    shots = results.filter((F.size("classes") > 0) & (day != F.lit("1970-01-01").cast("date"))).select(
+        "source", "photo_id", "taken_at", day.alias("day"), F.array_max(usable).alias("best"))
+    in_day = Window.partitionBy("source", "day").orderBy("taken_at", "photo_id")
+    before = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = shots.groupBy("source", "day").agg(F.max("taken_at").alias("_last"))
+    days = days.select("source", "day", F.max("_last").over(before).alias("_last"))
+    previous = F.coalesce(F.lag("taken_at").over(in_day), "_last")
+    begins = previous.isNull() | (F.col("taken_at") - previous > F.make_dt_interval(mins=F.lit(gap_minutes)))
+    marked = shots.join(days, ["source", "day"]).withColumn("_start", F.when(begins, F.col("taken_at")))
+    # A visit that is open at midnight goes on with the start of the last one before.
+    opened = marked.groupBy("source", "day").agg(F.max("_start").alias("_open"))
+    opened = opened.select("source", "day", F.max("_open").over(before).alias("_open"))
+    start = F.coalesce(F.max("_start").over(in_day), "_open")
+    visits = marked.join(opened, ["source", "day"]).withColumn("started_at", start)
+    rank = F.struct("best", (-tr.microseconds(F.col("taken_at"))).alias("t"), (-F.col("photo_id")).alias("p"))
+    return visits.groupBy("source", "started_at").agg(
+        F.max("taken_at").alias("ended_at"), F.count("*").alias("n_photos"), F.count("best").alias("n_usable"),
+        F.max_by("photo_id", F.when(F.col("best").isNotNull(), rank)).alias("best_photo"))
+
+
 def triage_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """One triage summary per upload session; a re-sent name counts in each of its sessions."""
     photos, detections = _tables(spark, data_dir)
@@ -444,3 +475,19 @@ SELECT * FROM (
   FROM boxes)
 WHERE single <> blend
 """
+
+
+ANIMAL_VISITS_SQL = f"""
+WITH shots AS (
+  SELECT p.source, p.taken_at, r.photo_id, list_max([c FOR c, k IN r.confs IF r.classes[k] = 1]) AS best
+  FROM ({REVIEW_UPLOADS_SQL}) r JOIN photos p USING (photo_id)
+  WHERE len(r.classes) > 0 AND p.taken_at IS NOT NULL AND p.taken_at::DATE <> DATE '1970-01-01'),
+marked AS (
+  SELECT *, coalesce(taken_at - lag(taken_at) OVER w > INTERVAL 30 MINUTE, true) AS begins FROM shots
+  WINDOW w AS (PARTITION BY source ORDER BY taken_at, photo_id)),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY source ORDER BY taken_at, photo_id) AS visit FROM marked)
+SELECT source, min(taken_at) AS started_at, max(taken_at) AS ended_at, count(*) AS n_photos, count(best) AS n_usable,
+       first(photo_id ORDER BY best DESC NULLS LAST, taken_at, photo_id) FILTER (best IS NOT NULL) AS best_photo
+FROM numbered GROUP BY source, visit
+"""
