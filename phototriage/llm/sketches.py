@@ -2,7 +2,10 @@
 
 Because the bar is the same for all texts, a long text keeps many hashes and a short one few, and
 the share of a short text's hashes found in a long one's estimates how much of it is contained
-there.  The union of two sketches is the sketch of both texts together.
+there.  :func:`union` of two sketches is the sketch of both texts together.
+
+A hash is kept as its upper 24 bits.  Two unrelated texts therefore share about one hash in 17 million
+for each word of the larger one: 0.1 % of a sketch for 20,000 words, 6 % for a million.
 """
 
 from __future__ import annotations
@@ -19,27 +22,41 @@ from phototriage.llm.common import materialise, row_key, text_blocks
 from phototriage.llm.substrings import RunHasher, word_hashes
 
 SHINGLE_WORDS = 5
-KEEP_ONE_IN = 8
+# Of every three hashes one is kept: 96 % of passages of twelve words then have a hash below the bar.
+KEEP_ONE_IN = 3
+HASH_BITS = 24
 RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double")
 
 
+def _bar(keep_one_in: int) -> int:
+    return (1 << HASH_BITS) // keep_one_in
+
+
 def sketch_texts(texts: list[str], shingle_words: int = SHINGLE_WORDS, keep_one_in: int = KEEP_ONE_IN) -> list[np.ndarray]:
-    """Sorted distinct 32-bit hashes kept of each text.
+    """Sorted distinct 24-bit hashes kept of each text.
 
     A text shorter than a shingle is one shingle.  A text none of whose hashes is below the bar
-    keeps its smallest, so only texts without words have an empty sketch.
+    keeps its smallest as a stand-in, so only texts without words have an empty sketch.  A stand-in
+    finds equal texts, but not a longer text that contains this one.
     """
     words, counts = word_hashes(pa.array([t.encode() for t in texts], pa.binary()))
     shingles = np.where(counts == 0, 0, np.maximum(counts - shingle_words + 1, 1))
     owner = np.repeat(np.arange(len(texts)), shingles)
     start = np.arange(len(owner)) - (np.cumsum(shingles) - shingles)[owner] + (np.cumsum(counts) - counts)[owner]
     hashes = RunHasher(words).runs(start, start + np.minimum(counts, shingle_words)[owner])
-    low = hashes < np.uint64((1 << 64) // keep_one_in)
+    hashes = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
+    low = hashes < _bar(keep_one_in)
     kept = np.split(hashes[low], np.cumsum(np.bincount(owner[low], minlength=len(texts)))[:-1])
     ends = np.cumsum(shingles)
-    return [np.unique(k if len(k) or not n else hashes[e - n:e].min(keepdims=True)) >> np.uint64(29) & np.uint64(0xFFFFFFFF)
-            for k, n, e in zip(kept, shingles, ends)]
+    return [np.unique(k if len(k) or not n else hashes[e - n:e].min(keepdims=True)) for k, n, e in zip(kept, shingles, ends)]
+
+
+def union(a: np.ndarray, b: np.ndarray, keep_one_in: int = KEEP_ONE_IN) -> np.ndarray:
+    """The sketch of two texts together; a stand-in stays only if neither text has a hash below the bar."""
+    both = np.union1d(a, b)
+    low = both[both < _bar(keep_one_in)]
+    return low if len(low) else both[:1]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -50,8 +67,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_bytes(sketch: np.ndarray) -> bytes:
-    """Four bytes for each hash, in order."""
-    return sketch.astype(">u4").tobytes()
+    """Three bytes for each hash, in order."""
+    return sketch.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
 
 
 def edited(text: str, following: str) -> str:
@@ -131,7 +148,7 @@ def fingerprint_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     names = [f.split()[0] for f in RESULT.split(", ")]
     whole = found.filter("edge is null").select(*names).unionByName(seams.mapInArrow(close, RESULT))
-    # Eight hexadecimal digits for each hash.
+    # Six hexadecimal digits for each hash.
     return whole.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
 
 
