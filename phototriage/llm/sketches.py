@@ -25,7 +25,11 @@ SHINGLE_WORDS = 5
 # Of every three hashes one is kept: 96 % of passages of twelve words then have a hash below the bar.
 KEEP_ONE_IN = 3
 HASH_BITS = 24
-RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
+# A text and its edited text share about half their hashes, so both sketches are stored as one list of
+# hashes with a bit for each that says which sketch holds it.
+STORED = ("doc_id bigint, n_chars bigint, edited_sha256 string, hashes binary, in_text binary, in_edited binary, "
+          "near_edited double, near_next double")
+RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
 
 
@@ -81,19 +85,37 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
     """Result columns for all texts but the last, each with the one after it as its next."""
     new = [edited(a, b) for a, b in zip(texts, texts[1:])]
     own, other = sketch_texts(texts), sketch_texts(new) if new else []
+    both = [np.union1d(a, b) for a, b in zip(own, other)]
     return {
         "doc_id": ids[:-1], "n_chars": [len(t) for t in texts[:-1]],
         "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in new],
-        "fingerprint": [as_bytes(s) for s in own[:-1]], "edited_fingerprint": [as_bytes(s) for s in other],
+        "hashes": [as_bytes(h) for h in both],
+        "in_text": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, own)],
+        "in_edited": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, other)],
         "near_edited": [likeness(a, b) for a, b in zip(own, other)],
         "near_next": [likeness(a, b) for a, b in zip(own, own[1:])],
     }
 
 
+def _spelled(hashes: bytes, held: bytes) -> str:
+    """Six hexadecimal digits for each hash whose bit is set."""
+    rows = np.frombuffer(hashes, np.uint8).reshape(-1, 3)
+    return rows[np.unpackbits(np.frombuffer(held, np.uint8), count=len(rows)).astype(bool)].tobytes().hex()
+
+
+def _with_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stored = batch.column("hashes").to_pylist()
+        spelled = [pa.array([_spelled(h, b) for h, b in zip(stored, batch.column(c).to_pylist())], pa.string())
+                   for c in ("in_text", "in_edited")]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *spelled, *batch.columns[6:8]],
+                                         names=[f.split()[0] for f in RESULT.split(", ")])
+
+
 def _rows(columns: dict[str, list], edge: str | None, keys: list[tuple], texts: list[str]) -> pa.RecordBatch:
     n = len(columns["doc_id"]) if columns else len(keys)
-    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
-    names = [f.split()[0] for f in RESULT.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
+    names = [f.split()[0] for f in STORED.split(", ")]
     arrays = [pa.array(columns[c] if columns else [None] * n, t) for c, t in zip(names, types)]
     id_, id_key, text_key = zip(*keys) if keys else ([None] * n,) * 3
     extra = [pa.array([edge] * n, pa.string()), pa.array(id_, pa.int64()), pa.array(id_key, pa.int64()),
@@ -128,7 +150,7 @@ def fingerprint_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             yield _rows({}, "last", [last[0]], [last[1]])
 
     found = materialise(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        run, f"{RESULT}, edge string, id bigint, id_key bigint, text_key bigint, text string"), "sketches")
+        run, f"{STORED}, edge string, id bigint, id_key bigint, text_key bigint, text string"), "sketches")
     # Two rows for each range: its last text is followed by the next range's first.
     firsts = found.filter("edge = 'first'").select("id_key", "text_key").collect()
     starts = sorted(((r.id_key, r.text_key) for r in firsts), reverse=True)
@@ -144,12 +166,11 @@ def fingerprint_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
-                yield _rows(_compare([r["id"], None], [r["text"], r["following"]]), None, [], []).select(range(7))
+                yield _rows(_compare([r["id"], None], [r["text"], r["following"]]), None, [], []).select(range(8))
 
-    names = [f.split()[0] for f in RESULT.split(", ")]
-    whole = found.filter("edge is null").select(*names).unionByName(seams.mapInArrow(close, RESULT))
-    # Six hexadecimal digits for each hash.
-    return whole.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+    names = [f.split()[0] for f in STORED.split(", ")]
+    whole = found.filter("edge is null").select(*names).unionByName(seams.mapInArrow(close, STORED))
+    return whole.mapInArrow(_with_fingerprints, RESULT)
 
 
 def document_fingerprints(spark, data_dir: str) -> DataFrame:

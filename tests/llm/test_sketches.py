@@ -56,12 +56,15 @@ def test_edited_texts_in_order(spark, small_dir, odd_docs, no_docs):
         rows = sorted(((r.doc_id is not None, r.doc_id or 0, r.text or "") for r in docs.collect()), reverse=True)
         found = sketches.fingerprint_texts(docs.repartition(3)).collect()
         assert len(found) == len(rows)
+        plain = {sketches.as_bytes(s).hex() for s in sketches.sketch_texts([text for _, _, text in rows])}
+        assert {r.fingerprint for r in found} == plain
         digests = {}
         for r in found:
-            digests.setdefault(r.doc_id, set()).add((r.n_chars, r.edited_sha256))
+            digests.setdefault(r.doc_id, set()).add((r.n_chars, r.edited_sha256, r.edited_fingerprint))
             assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
         for (known, i, text), (_, _, following) in zip(rows, [*rows[1:], rows[0]]):
             if known:
-                digest = hashlib.sha256(sketches.edited(text, following).encode()).hexdigest()
-                assert (len(text), digest) in digests[i]
+                new = sketches.edited(text, following)
+                sketch = sketches.as_bytes(sketches.sketch_texts([new])[0]).hex()
+                assert (len(text), hashlib.sha256(new.encode()).hexdigest(), sketch) in digests[i]
     assert sketches.fingerprint_texts(no_docs).count() == 0
