@@ -27,7 +27,7 @@ KEEP_ONE_IN = 3
 HASH_BITS = 24
 # A text and its edited text share about half their hashes, so both sketches are stored as one list of
 # hashes with a bit for each that says which sketch holds it.
-STORED = ("doc_id bigint, n_chars bigint, edited_sha256 string, hashes binary, in_text binary, in_edited binary, "
+STORED = ("doc_id bigint, n_chars bigint, edited_sha256 binary, hashes binary, in_text binary, in_edited binary, "
           "near_edited double, near_next double")
 RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
@@ -88,7 +88,7 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
     both = [np.union1d(a, b) for a, b in zip(own, other)]
     return {
         "doc_id": ids[:-1], "n_chars": [len(t) for t in texts[:-1]],
-        "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in new],
+        "edited_sha256": [hashlib.sha256(t.encode()).digest() for t in new],
         "hashes": [as_bytes(h) for h in both],
         "in_text": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, own)],
         "in_edited": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, other)],
@@ -108,13 +108,14 @@ def _with_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         stored = batch.column("hashes").to_pylist()
         spelled = [pa.array([_spelled(h, b) for h, b in zip(stored, batch.column(c).to_pylist())], pa.string())
                    for c in ("in_text", "in_edited")]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *spelled, *batch.columns[6:8]],
+        digests = pa.array([d.hex() for d in batch.column("edited_sha256").to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], digests, *spelled, *batch.columns[6:8]],
                                          names=[f.split()[0] for f in RESULT.split(", ")])
 
 
 def _rows(columns: dict[str, list], edge: str | None, keys: list[tuple], texts: list[str]) -> pa.RecordBatch:
     n = len(columns["doc_id"]) if columns else len(keys)
-    types = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     names = [f.split()[0] for f in STORED.split(", ")]
     arrays = [pa.array(columns[c] if columns else [None] * n, t) for c, t in zip(names, types)]
     id_, id_key, text_key = zip(*keys) if keys else ([None] * n,) * 3
