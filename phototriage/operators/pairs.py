@@ -11,9 +11,11 @@
 2. A crowded cell is cut into blocks of at most ``block_rows`` vectors, so a hot cell (a burst
    of thousands of near copies) is spread over many tasks instead of landing in one.
 3. Each unordered pair of neighbouring blocks is one work unit, so no task holds more than two
-   blocks however crowded a cell is.  A vector is sent to the units of its block; inside a
-   unit one matrix product (NumPy straight over the Arrow columns) scores all its pairs and
-   only pairs within the radius are emitted.
+   blocks however crowded a cell is.  A vector goes to the units of its block rounded to one byte
+   per coordinate.  The rounding moves it by a known distance at most, so a matrix product over the
+   rounded vectors tells which of them can have no partner in the unit.
+4. Only the others go there whole.  Inside a unit one matrix product (NumPy straight over the
+   Arrow columns) scores all their pairs, and only pairs within the radius are emitted.
 
 **Approximate join.**  Locality-sensitive hashing, for collections where even the pruned exact join is
 too costly.  A key joins the grid positions along several random directions, and vectors meet where
@@ -92,9 +94,9 @@ def _sides(table: pa.Table, flag: str | None = None) -> list[tuple[np.ndarray, .
     """Ids and vectors (and a flag) of a unit's two blocks; a block compared with itself comes twice."""
     ids, vecs = table.column("id").to_numpy(), _matrix(table.column("vec"))
     columns = [ids, vecs] + ([table.column(flag).to_numpy(zero_copy_only=False)] if flag else [])
-    first = table.column("side").to_numpy() == 0
-    one = tuple(c[first] for c in columns)
-    return [one, one if table.column("same")[0].as_py() else tuple(c[~first] for c in columns)]
+    second = table.column("second").to_numpy(zero_copy_only=False)
+    one = tuple(c[~second] for c in columns)
+    return [one, one if table.column("u1")[0] == table.column("u2")[0] else tuple(c[second] for c in columns)]
 
 
 def _near(xa: np.ndarray, xb: np.ndarray, radius: float, min_cosine: float | None) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +116,24 @@ def _near(xa: np.ndarray, xb: np.ndarray, radius: float, min_cosine: float | Non
     return hit, cos
 
 
+def _unit_partners(reach: float):
+    """Which vectors of a unit have another one within ``reach``, judged by their rounded coordinates."""
+    def score(table: pa.Table) -> pa.Table:
+        (ia, xa), (ib, xb) = _sides(table)
+        found = [np.empty(0, np.int64)] * 2
+        if len(ia) and len(ib):
+            # Whole numbers, so the products are exact.
+            hit = (xa * xa).sum(1)[:, None] + (xb * xb).sum(1)[None, :] - 2.0 * (xa @ xb.T) <= reach * reach
+            if ia is ib:
+                np.fill_diagonal(hit, False)
+            found = [np.unique(ia[hit.any(1)]), np.unique(ib[hit.any(0)]) if ia is not ib else found[1]]
+        ids = np.concatenate(found)
+        return pa.table({"id": ids, "u1": pa.repeat(table.column("u1")[0], len(ids)),
+                         "u2": pa.repeat(table.column("u2")[0], len(ids)), "second": np.arange(len(ids)) >= len(found[0])})
+
+    return score
+
+
 def _unit_pairs(radius: float, min_cosine: float | None = None):
     def score(table: pa.Table) -> pa.Table:
         (ia, xa), (ib, xb) = _sides(table)
@@ -200,33 +220,37 @@ class NearBlocks:
         checkpoint_root(vecs.sparkSession)
         placed = base.select("id", "vec", *cells).checkpoint()
 
-        counts = placed.groupBy(*self.cells).agg(F.count(F.lit(1)).alias("n"))
-        counts = counts.withColumn("s", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int"))
-        sub = F.pmod(F.xxhash64(F.col("id"), F.lit(7)), F.col("s")).cast("int")
-        self.placed = placed.join(counts.select(*self.cells, "s"), self.cells).withColumn("j", sub)
-
-        offsets = list(itertools.product((-1, 0, 1), repeat=m))
-        off = F.array(*[F.struct(*[F.lit(o[k]).alias(f"o{k}") for k in range(m)]) for o in offsets])
-        near = counts.select(*self.cells, F.explode(off).alias("o")).select(
-            *self.cells, *[(F.col(c) + F.col(f"o.o{k}")).alias(f"t{k}") for k, c in enumerate(self.cells)])
-        blocks = counts.select(*[F.col(c).alias(f"t{k}") for k, c in enumerate(self.cells)],
-                               F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("tj"))
-        self.targets = near.join(blocks, [f"t{k}" for k in range(m)])
-
-    def _compare(self, score, schema, placed: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-        """``score`` of every unit, a pair of neighbouring blocks."""
-        mine = F.array(*[F.col(c) for c in self.cells], F.col("j"))
-        other = F.array(*[F.col(f"t{k}") for k in range(len(self.cells))], F.col("tj"))
-        sent = (self.placed if placed is None else placed).join(self.targets, self.cells).select(
-            "id", "vec", *carry, mine.alias("x"), other.alias("y"))
-        x_first = F.col("x") <= F.col("y")
-        units = sent.select(
-            "id", "vec", *carry,
-            F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("u1"),
-            F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("u2"),
-            F.when(x_first, 0).otherwise(1).alias("side"),
-            (F.col("x") == F.col("y")).alias("same"))
-        return units.groupBy("u1", "u2").applyInArrow(score, schema)
+        self.placed = placed.select("id", "vec")
+
+        # Blocks are numbered, so that little travels beside a vector; the numbers differ from run to run.
+        slices = F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int")
+        blocks = placed.groupBy(*self.cells).agg(slices.alias("s")).select(
+            *self.cells, "s", F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("j"),
+            F.monotonically_increasing_id().alias("block")).checkpoint()
+        offsets = F.array(*[F.struct(*[F.lit(o).alias(c) for o, c in zip(offset, self.cells)])
+                            for offset in itertools.product((-1, 0, 1), repeat=m)])
+        beside = blocks.filter("j = 0").select("*", F.explode(offsets).alias("o")).select(
+            *self.cells, "s", *[(F.col(c) + F.col(f"o.{c}")).alias(f"t_{c}") for c in self.cells])
+        targets = beside.join(blocks.select(*[F.col(c).alias(f"t_{c}") for c in self.cells], F.col("block").alias("target")),
+                              [f"t_{c}" for c in self.cells]).select(*self.cells, "target")
+
+        largest = placed.agg(F.max(F.array_max(F.transform("vec", F.abs))).alias("top"), F.max(F.size("vec")).alias("dims")).first()
+        step = (largest.top or 1.0) / 127
+        rounded = placed.select("id", *self.cells, F.transform("vec", lambda x: F.rint(x / F.lit(step)).cast("tinyint")).alias("vec"))
+        j = F.pmod(F.xxhash64(F.col("id"), F.lit(7)), F.col("s")).cast("int")
+        sent = (rounded.join(blocks.filter("j = 0").select(*self.cells, "s"), self.cells).withColumn("j", j).drop("s")
+                .join(blocks.drop("s"), [*self.cells, "j"]).join(targets, self.cells)
+                .select("id", "vec", F.least("block", "target").alias("u1"), F.greatest("block", "target").alias("u2"),
+                        (F.col("block") > F.col("target")).alias("second")))
+        # Rounding moves each of two vectors by half a step per coordinate at most.
+        reach = (width / step + math.sqrt(largest.dims or 0)) * (1.0 + 1e-9)
+        self.met = sent.groupBy("u1", "u2").applyInArrow(
+            _unit_partners(reach), "id bigint, u1 bigint, u2 bigint, second boolean").checkpoint()
+
+    def _compare(self, score, schema, placed: DataFrame | None = None) -> DataFrame:
+        """``score`` of every unit, a pair of neighbouring blocks, over its vectors that may have a partner there."""
+        whole = self.met.join(self.placed if placed is None else placed, "id")
+        return whole.groupBy("u1", "u2").applyInArrow(score, schema)
 
     def pairs(self) -> DataFrame:
         """All unordered pairs of near vectors: ``a, b, distance, cosine`` with ``a < b``."""
@@ -248,7 +272,7 @@ class NearBlocks:
         if cores is not None:
             flags = cores.select(F.col(self.id_col).alias("id"), F.lit(True).alias("core"))
             placed = self.placed.join(flags, "id", "left").withColumn("core", F.coalesce("core", F.lit(False)))
-        return self._compare(_unit_links(*self.near), "a bigint, b bigint, core boolean", placed, ("core",))
+        return self._compare(_unit_links(*self.near), "a bigint, b bigint, core boolean", placed)
 
 
 def exact_pairs(vecs: DataFrame, radius: float, min_cosine: float | None = None, **options) -> DataFrame:

@@ -88,3 +88,23 @@ def test_noise_can_be_split_photo_by_photo(spark):
     assert {r.side for r in together.filter("cluster = -1").collect()} == {"train"}
     assert apart.filter("side = 'val'").count() == 8
     assert all(r.n == 1 for r in apart.groupBy("name").agg(F.countDistinct("side").alias("n")).collect())
+
+
+def test_pairs_among_vectors_of_very_different_length(spark):
+    """One long vector makes the rounding of all others coarse; no pair may be lost or invented."""
+    ids, x = _vectors(40)
+    x[7] *= 500
+    x[8] = 0
+    distance = brute.pair_distances(ids, x)
+    want = {tuple(sorted((int(ids[i]), int(ids[j])))) for i, j in zip(*np.nonzero(np.triu(distance <= RADIUS, 1)))}
+    blocks = pairs.NearBlocks(_table(spark, ids, x), RADIUS, block_rows=16)
+    assert {(r.a, r.b) for r in blocks.pairs().collect()} == want
+
+
+def test_only_vectors_with_a_possible_partner_are_compared_whole(spark):
+    ids, x = _vectors(40)
+    lonely = np.eye(8)[:, :] * -1.0
+    near = brute.pair_distances(range(len(x) + 8), np.vstack([x, lonely])) <= RADIUS + 0.1
+    alone = {-1 - i for i in range(8) if near[len(x) + i].sum() == 1}
+    blocks = pairs.NearBlocks(_table(spark, [*ids, *range(-1, -9, -1)], np.vstack([x, lonely])), RADIUS)
+    assert alone and not alone & {r.id for r in blocks.met.select("id").distinct().collect()}

@@ -172,3 +172,19 @@ def test_cross_validation_without_a_class(spark):
     first, second = cross_validate(samples).collect()
     assert first.fold == 0 and first.train_loss is None and first.val_macro_f1 is None
     assert second.n_train == 2 and second.val_loss is not None
+
+
+@pytest.mark.parametrize("height, width", [(1, 6), (6, 1), (5, 12), (12, 5)])
+def test_lines_with_different_filters_decode(height, width):
+    picture = _picture(height, width)
+    by_kind = [np.frombuffer(_lines(_filtered_png(picture, kind)), np.uint8).reshape(height, -1) for kind in range(5)]
+    mixed = b"".join(by_kind[(2 * y + 4) % 5][y].tobytes() for y in range(height))
+    head = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    content = SIGNATURE + _chunk(b"IHDR", head) + _chunk(b"IDAT", zlib.compress(mixed)) + _chunk(b"IEND", b"")
+    assert np.array_equal(decode_png(content), picture)
+
+
+def _lines(content):
+    """The unpacked lines of a picture written by _filtered_png."""
+    at = content.index(b"IDAT")
+    return zlib.decompress(content[at + 4:at + 4 + int.from_bytes(content[at - 4:at], "big")])
