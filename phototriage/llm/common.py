@@ -22,13 +22,13 @@ BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1024
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and return that table.
 
-    Later reads neither repeat the work nor depend on the executors that did it.
+    ``options`` go to the Parquet writer.  Later reads neither repeat the work nor depend on the executors that did it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

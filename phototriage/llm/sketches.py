@@ -75,6 +75,16 @@ def as_bytes(sketch: np.ndarray) -> bytes:
     return sketch.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The gaps between sorted hashes, all high bytes first: they are small and alike, so they compress well."""
+    return np.frombuffer(as_bytes(np.diff(hashes, prepend=0)), np.uint8).reshape(-1, 3).T.tobytes()
+
+
+def _unpacked(stored: bytes) -> np.ndarray:
+    high, middle, low = np.frombuffer(stored, np.uint8).reshape(3, -1).astype(np.uint32)
+    return np.cumsum((high << 16) + (middle << 8) + low, dtype=np.uint32)
+
+
 def edited(text: str, following: str) -> str:
     """``text`` with its last half replaced by the first half as many characters of ``following``."""
     half = len(text) // 2
@@ -89,7 +99,7 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
     return {
         "doc_id": ids[:-1], "n_chars": [len(t) for t in texts[:-1]],
         "edited_sha256": [hashlib.sha256(t.encode()).digest() for t in new],
-        "hashes": [as_bytes(h) for h in both],
+        "hashes": [_packed(h) for h in both],
         "in_text": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, own)],
         "in_edited": [np.packbits(np.isin(h, s)).tobytes() for h, s in zip(both, other)],
         "near_edited": [likeness(a, b) for a, b in zip(own, other)],
@@ -99,8 +109,8 @@ def _compare(ids: list, texts: list[str]) -> dict[str, list]:
 
 def _spelled(hashes: bytes, held: bytes) -> str:
     """Six hexadecimal digits for each hash whose bit is set."""
-    rows = np.frombuffer(hashes, np.uint8).reshape(-1, 3)
-    return rows[np.unpackbits(np.frombuffer(held, np.uint8), count=len(rows)).astype(bool)].tobytes().hex()
+    rows = _unpacked(hashes)
+    return as_bytes(rows[np.unpackbits(np.frombuffer(held, np.uint8), count=len(rows)).astype(bool)]).hex()
 
 
 def _with_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +161,7 @@ def fingerprint_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
             yield _rows({}, "last", [last[0]], [last[1]])
 
     found = materialise(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        run, f"{STORED}, edge string, id bigint, id_key bigint, text_key bigint, text string"), "sketches")
+        run, f"{STORED}, edge string, id bigint, id_key bigint, text_key bigint, text string"), "sketches", compression="zstd")
     # Two rows for each range: its last text is followed by the next range's first.
     firsts = found.filter("edge = 'first'").select("id_key", "text_key").collect()
     starts = sorted(((r.id_key, r.text_key) for r in firsts), reverse=True)
