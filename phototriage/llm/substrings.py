@@ -127,25 +127,25 @@ def _paths(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 
 
 def _branching_edges(docs: DataFrame, branches: DataFrame, window: int) -> DataFrame:
-    """``id_key, text_key, start, edge``: the single edges of the paths in ``branches`` (one array a text)."""
+    """``id_key, text_key, start, anchor, edge``: the single edges of the paths in ``branches`` (one array a text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 words, counts = word_hashes(block.column("text"))
                 lists = block.column("paths")
-                start, edges = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+                start, edges, anchors = (lists.flatten().field(i).to_numpy() for i in range(3))
                 text = np.repeat(np.arange(block.num_rows), lists.value_lengths().to_numpy())
                 each = np.repeat(np.arange(len(start)), edges)
                 at = start[each] + np.arange(len(each)) - (np.cumsum(edges) - edges)[each]
                 first = at + (np.cumsum(counts) - counts)[text[each]]
                 keys = block.select(["id_key", "text_key"]).take(pa.array(text[each]))
                 yield pa.RecordBatch.from_arrays(
-                    [*keys.columns, pa.array(at.astype(np.int32)),
+                    [*keys.columns, pa.array(at.astype(np.int32)), pa.array(anchors[each]),
                      pa.array(RunHasher(words).runs(first, first + window).view(np.int64))],
-                    names=["id_key", "text_key", "start", "edge"])
+                    names=["id_key", "text_key", "start", "anchor", "edge"])
 
     return docs.join(branches, ["id_key", "text_key"]).select("id_key", "text_key", "text", "paths").mapInArrow(
-        run, "id_key bigint, text_key bigint, start int, edge bigint")
+        run, "id_key bigint, text_key bigint, start int, anchor bigint, edge bigint")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -164,11 +164,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     told = materialise(branching.join(again, ["anchor", "path"]), "told-branches")
     # A path that occurs once may still share some edges with another, which may itself occur often:
     # one occurrence of each path is enough to find them.
-    one = told.groupBy("anchor", "path").agg(F.min(F.struct("id_key", "text_key", "start", "edges")).alias("p")).select("p.*")
-    lists = one.groupBy("id_key", "text_key").agg(F.collect_list(F.struct("start", "edges")).alias("paths"))
+    one = told.groupBy("anchor", "path").agg(F.min(F.struct("id_key", "text_key", "start", "edges")).alias("p")).select("p.*", "anchor")
+    lists = one.groupBy("id_key", "text_key").agg(F.collect_list(F.struct("start", "edges", "anchor")).alias("paths"))
     single = materialise(_branching_edges(docs, lists, window), "edges")
-    twice = single.groupBy("edge").count().filter("count > 1").select("edge")
-    edges = single.join(materialise(twice, "repeated-edges"), "edge").select("id_key", "text_key", "start", F.lit(1).alias("edges"))
+    twice = single.groupBy("anchor", "edge").count().filter("count > 1").select("anchor", "edge")
+    edges = single.join(materialise(twice, "repeated-edges"), ["anchor", "edge"]).select("id_key", "text_key", "start", F.lit(1).alias("edges"))
     return whole.unionByName(told.filter("repeated").select("id_key", "text_key", "start", "edges")).unionByName(edges)
 
 
