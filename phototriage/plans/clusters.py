@@ -126,7 +126,7 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = annotation_pixels(spark, data_dir).groupBy("photo_id").agg(F.count(F.lit(1)).alias("r"))
     per = clusters.join(rows, "photo_id", "left").groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_photos"), F.coalesce(F.sum("r"), F.lit(0)).alias("n_rows"))
-    per = per.persist()
+    per = per.checkpoint()
     # One number for every row: counted once, then attached as a literal.
     n_clusters = per.count()
     return per.select("cluster", F.col("n_photos").cast("bigint"), F.col("n_rows").cast("bigint"),

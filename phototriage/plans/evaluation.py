@@ -58,7 +58,7 @@ def detection_scores(matched: DataFrame, n_truth: int, score_conf: float = 0.25)
         "hit", F.col("tp").cast("bigint"))
     ranked = with_running_sums(ranked, ["neg_conf", "photo_id", "det_id"],
                                {"rank": F.lit(1).cast("bigint"), "cum_tp": F.col("hit")})
-    ranked = ranked.withColumn("prec", F.col("cum_tp") / F.col("rank")).persist()
+    ranked = ranked.withColumn("prec", F.col("cum_tp") / F.col("rank")).checkpoint()
     curve = with_suffix_max(ranked, "rank", "prec", out="prec_interp")
     at_cut = F.col("conf") >= F.lit(float(score_conf))
     totals = curve.agg(
@@ -75,10 +75,11 @@ def detection_scores(matched: DataFrame, n_truth: int, score_conf: float = 0.25)
 
 def detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and AP at IoU 0.5 of the detector on the annotated folder."""
-    truth = annotation_pixels(spark, data_dir).persist()
+    checkpoint_root(spark)
+    truth = annotation_pixels(spark, data_dir).checkpoint()
     photos = read_table(spark, data_dir, "photos").filter(F.col("folder") == ANNOTATED_FOLDER)
     detections = read_table(spark, data_dir, "detections")
-    matched = matched_predictions(truth, detections, photos).persist()
+    matched = matched_predictions(truth, detections, photos).checkpoint()
     return detection_scores(matched, truth.count())
 
 
