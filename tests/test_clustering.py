@@ -108,3 +108,20 @@ def test_only_vectors_with_a_possible_partner_are_compared_whole(spark):
     alone = {-1 - i for i in range(8) if near[len(x) + i].sum() == 1}
     blocks = pairs.NearBlocks(_table(spark, [*ids, *range(-1, -9, -1)], np.vstack([x, lonely])), RADIUS)
     assert alone and not alone & {r.id for r in blocks.met.select("id").distinct().collect()}
+
+
+def test_vectors_are_sent_to_as_many_units_in_larger_tables(spark, monkeypatch):
+    """Copies of a vector follow the number of blocks, which must not follow the number of vectors."""
+    monkeypatch.setattr(pairs, "LEAST_BLOCK_ROWS", 16)
+    monkeypatch.setattr(pairs, "TILE", 64)
+    monkeypatch.setattr(pairs, "ROUNDED_TILE", 32)
+    units = []
+    for n in (1000, 4000):
+        x = np.random.default_rng(n).standard_normal((n, 32))
+        x[1::2] = x[::2]
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        blocks = pairs.NearBlocks(_table(spark, range(n), x), RADIUS)
+        near = brute.pair_distances(range(n), x) <= RADIUS
+        assert {(r.a, r.b) for r in blocks.pairs().collect()} == {(int(i), int(j)) for i, j in zip(*np.nonzero(np.triu(near, 1)))}
+        units.append(blocks.met.select("u1", "u2").distinct().count())
+    assert units[1] <= 1.5 * units[0]
