@@ -38,10 +38,11 @@ def process_batch(spark: SparkSession, state: MonitorState, batch: DataFrame, ba
 
 def run_monitor(spark: SparkSession, state: MonitorState, log_dir: str, log_glob: str, *,
                 files_per_trigger: int | None = None, available_now: bool = True):
-    reader = spark.readStream.schema(TRAIN_LOG).option("pathGlobFilter", log_glob)
+    reader = spark.readStream.schema(TRAIN_LOG)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(log_dir)
+    # The log may be files or folders of files.
+    stream = reader.parquet(os.path.join(log_dir, log_glob))
     writer = stream.writeStream.option("checkpointLocation", state.progress).foreachBatch(
         lambda df, bid: process_batch(spark, state, df, bid))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
