@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from phototriage.functions.png import SIGNATURE, _chunk, decode_png, encode_png
-from phototriage.operators import pictures
+from phototriage.operators import pictures, pixels
 from phototriage.plans import clusters, dataset, evaluation, heads, inputs, triage
 from phototriage.sources.tables import read_table
 
@@ -188,3 +189,13 @@ def _lines(content):
     """The unpacked lines of a picture written by _filtered_png."""
     at = content.index(b"IDAT")
     return zlib.decompress(content[at + 4:at + 4 + int.from_bytes(content[at - 4:at], "big")])
+
+
+def test_model_inputs_of_tiny_crops_are_shared_among_tasks(spark):
+    image = pixels.image_struct(F.lit(2), F.lit(1), F.lit(3), F.lit(bytes(range(6))))
+    crops = spark.range(40, numPartitions=1).select(F.col("id").alias("name"), F.lit(0).alias("box_idx"), image.alias("crop"))
+    rows = pixels.prepare_inputs(crops, 4).select("name", "tensor", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == len({r.name for r in rows}) == 40 and len({r.task for r in rows}) > 1
+    # Upper pixel B 0 G 1 R 2, lower one 3 higher: red first, rows between them at 0, 1/4, 3/4 and 1 of the way.
+    red = (np.array([2, 2.75, 4.25, 5]) / 255 - 0.5) / 0.5
+    assert np.allclose(np.frombuffer(rows[0].tensor, np.float32).reshape(3, 4, 4)[0, :, 0], red)
