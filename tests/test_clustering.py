@@ -125,3 +125,19 @@ def test_vectors_are_sent_to_as_many_units_in_larger_tables(spark, monkeypatch):
         assert {(r.a, r.b) for r in blocks.pairs().collect()} == {(int(i), int(j)) for i, j in zip(*np.nonzero(np.triu(near, 1)))}
         units.append(blocks.met.select("u1", "u2").distinct().count())
     assert units[1] <= 1.5 * units[0]
+
+
+def test_links_that_rounded_vectors_settle_need_no_whole_ones(spark):
+    x = np.repeat(np.random.default_rng(3).standard_normal((50, 32)), 2, axis=0)
+    x[1::2] += 0.01
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    blocks = pairs.NearBlocks(_table(spark, range(100), x), RADIUS)
+    blocks.placed = blocks.placed.limit(0)
+    assert {(r.a, r.b) for r in blocks.links().filter("a != b").collect()} == {(i + 1, i) for i in range(0, 100, 2)}
+
+
+@pytest.mark.parametrize("min_samples", [1, 7])
+def test_density_decides_who_is_core(spark, min_samples):
+    ids, x = _vectors(30)
+    got = {r.photo_id: (r.cluster, r.role) for r in clustering.dbscan(_table(spark, ids, x), RADIUS, min_samples).collect()}
+    assert got == _dbscan(ids, brute.pair_distances(ids, x) <= RADIUS, min_samples)
