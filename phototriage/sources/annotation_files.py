@@ -39,7 +39,9 @@ def read_annotation_files(files: DataFrame) -> DataFrame:
     """
     content = F.regexp_replace("content", "^\ufeff", "")
     records = files.select("path", F.regexp_extract_all(content, F.lit(RECORD), F.lit(0)).alias("records"))
-    rows = records.select("path", fields(F.get("records", F.lit(0))).alias("header"), F.posexplode("records").alias("row_idx", "raw"))
+    # The header is read before the records part, else each of them would carry its whole file along.
+    headed = records.select("path", fields(F.get("records", F.lit(0))).alias("header"), "records")
+    rows = headed.select("path", "header", F.posexplode("records").alias("row_idx", "raw"))
     rows = rows.filter("row_idx > 0").withColumns({"row_idx": (F.col("row_idx") - 1).cast("bigint"), "values": fields(F.col("raw"))})
 
     def value(column: str) -> Column:

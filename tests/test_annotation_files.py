@@ -58,3 +58,10 @@ def test_small_files_with_faults(spark):
     expected = [row for f in files[2:] for row in _plain(*f)]
     assert sorted(map(str, (tuple(r)[:-1] for r in found))) == sorted(map(str, expected))
     assert {r.raw for r in found if r.path == "3"} == {None, f"2,a,{good}", "1,a"}
+
+
+def test_a_record_does_not_carry_its_whole_file(spark, capsys):
+    """Long files would be copied once for each of their records."""
+    read_annotation_files(spark.createDataFrame([("a", "Name,Bbox,Class")], "path string, content string")).explain()
+    carried = [line.split("posexplode(records", 1)[1] for line in capsys.readouterr().out.splitlines() if "Generate posexplode(" in line]
+    assert carried and not any("records#" in rest or "content#" in rest for rest in carried)
