@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from phototriage.functions import boxes
 from phototriage.operators import metrics
+from phototriage.operators.ordering import with_suffix_max
 from phototriage.sinks.files import write_csv
 from pyspark.sql import functions as F
 
@@ -164,3 +165,14 @@ def test_csv_names_survive(spark, tmp_out):
     write_csv(spark.createDataFrame([(n, "1") for n in names], "name string, bbox string"), f"{tmp_out}/csv")
     back = spark.read.options(header=True, escape='"').csv(f"{tmp_out}/csv")
     assert sorted(r.name for r in back.collect()) == sorted(names)
+
+
+def test_a_suffix_maximum_does_not_compare_all_rows_of_a_range(spark):
+    rows = spark.range(1, 2001).selectExpr("id AS rank", "(id * 7919) % 2003 AS score")
+    found = with_suffix_max(rows, "rank", "score")
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "unboundedfollowing" not in plan
+    best, expected = 0, {}
+    for rank in range(2000, 0, -1):
+        best = expected[rank] = max(best, rank * 7919 % 2003)
+    assert {r["rank"]: r.suffix_max for r in found.collect()} == expected
