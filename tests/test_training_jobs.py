@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from phototriage.functions import boxes
 from phototriage.operators import metrics
 from phototriage.operators.ordering import with_suffix_max
 from phototriage.sinks.files import write_csv
+from phototriage.sinks.tables import replace_partitions
 from pyspark.sql import functions as F
 
 from phototriage.plans import clusters, evaluation, heads, samples, training
@@ -176,3 +178,12 @@ def test_a_suffix_maximum_does_not_compare_all_rows_of_a_range(spark):
     for rank in range(2000, 0, -1):
         best = expected[rank] = max(best, rank * 7919 % 2003)
     assert {r["rank"]: r.suffix_max for r in found.collect()} == expected
+
+
+def test_a_merged_table_has_one_file_for_each_small_partition(spark, tmp_out):
+    rows = spark.range(600).selectExpr("concat('run', id % 5) AS run", "id AS seq").repartition(12)
+    path = os.path.join(tmp_out, "table")
+    replace_partitions(spark, rows, path, "run")
+    assert sorted(map(tuple, spark.read.parquet(path).select("run", "seq").collect())) == sorted(map(tuple, rows.collect()))
+    assert {len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
+            for d in os.listdir(path) if d.startswith("run=")} == {1}
