@@ -199,3 +199,13 @@ def test_model_inputs_of_tiny_crops_are_shared_among_tasks(spark):
     # Upper pixel B 0 G 1 R 2, lower one 3 higher: red first, rows between them at 0, 1/4, 3/4 and 1 of the way.
     red = (np.array([2, 2.75, 4.25, 5]) / 255 - 0.5) / 0.5
     assert np.allclose(np.frombuffer(rows[0].tensor, np.float32).reshape(3, 4, 4)[0, :, 0], red)
+
+
+def test_boxes_meet_pictures_without_sorting_pixels(spark):
+    pictures = spark.createDataFrame([(str(i), ("", 2, 2, 3, 16, bytearray(range(i, i + 12)))) for i in range(9)],
+                                     "name string, image struct<origin string, height int, width int, nChannels int, mode int, data binary>")
+    results = spark.createDataFrame([(str(i), [[0, 0, 1, 1]], [1]) for i in range(9)], "name string, bboxes array<array<int>>, classes array<int>")
+    boxes = results.selectExpr("name", "0 AS box_idx", "0 AS x1", "0 AS y1", "2 AS x2", "2 AS y2")
+    for joined in (pixels.draw_overlays(pictures, results), pixels.extract_crops(pictures, boxes)):
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 9
