@@ -10,6 +10,7 @@ import pandas as pd
 from phototriage.functions import boxes
 from phototriage.operators import metrics
 from phototriage.operators.ordering import with_suffix_max
+from phototriage.operators.pairs import approx_pairs
 from phototriage.sinks.files import write_csv
 from phototriage.sinks.tables import replace_partitions
 from pyspark.sql import functions as F
@@ -187,3 +188,18 @@ def test_a_merged_table_has_one_file_for_each_small_partition(spark, tmp_out):
     assert sorted(map(tuple, spark.read.parquet(path).select("run", "seq").collect())) == sorted(map(tuple, rows.collect()))
     assert {len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
             for d in os.listdir(path) if d.startswith("run=")} == {1}
+
+
+def test_approximate_pairs_send_rounded_vectors_to_their_tables(spark):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.standard_normal((60, 32)), 5, axis=0) + 0.03 * rng.standard_normal((300, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = approx_pairs(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "photo_id bigint, vec array<double>"), 0.3)
+    gaps = np.linalg.norm(x[:, None] - x[None], axis=2)
+    near = {(a, b) for a, b in zip(*np.nonzero(gaps <= 0.3)) if a < b}
+    pairs = {(r.a, r.b): r.distance for r in found.collect()}
+    assert len(pairs) == found.count() and pairs.keys() <= near and len(pairs) >= 0.9 * len(near)
+    assert all(abs(gaps[p] - d) < 1e-9 for p, d in pairs.items())
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sent = [below for line, below in zip(plan, plan[1:]) if "Generate posexplode" in line]
+    assert sent and all("Project [id" in line and "vec#" not in line for line in sent), sent
