@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phototriage.operators import clustering, pairs, splits
+from phototriage.operators.vectors import l2_norm
 from tests import brute
 
 RADIUS = 0.3
@@ -112,7 +113,7 @@ def test_only_vectors_with_a_possible_partner_are_compared_whole(spark):
 
 def test_vectors_are_sent_to_as_many_units_in_larger_tables(spark, monkeypatch):
     """Copies of a vector follow the number of blocks, which must not follow the number of vectors."""
-    monkeypatch.setattr(pairs, "LEAST_BLOCK_ROWS", 16)
+    monkeypatch.setattr(pairs, "ROW_VECTORS", 16)
     monkeypatch.setattr(pairs, "TILE", 64)
     monkeypatch.setattr(pairs, "ROUNDED_TILE", 32)
     units = []
@@ -141,3 +142,34 @@ def test_density_decides_who_is_core(spark, min_samples):
     ids, x = _vectors(30)
     got = {r.photo_id: (r.cluster, r.role) for r in clustering.dbscan(_table(spark, ids, x), RADIUS, min_samples).collect()}
     assert got == _dbscan(ids, brute.pair_distances(ids, x) <= RADIUS, min_samples)
+
+
+def test_vectors_can_come_as_stored_with_their_norm(spark):
+    """Stored numbers are half as long as those of unit vectors; clusters and distances are the same."""
+    ids, x = _vectors(40)
+    stored = spark.createDataFrame([(int(i), (v * (1 + i % 5)).tolist()) for i, v in zip(ids, x)], "photo_id bigint, vec array<float>")
+    stored = stored.withColumn("norm", l2_norm(F.col("vec")))
+    unit = stored.select("photo_id", F.transform("vec", lambda v: v.cast("double") / F.col("norm")).alias("vec"))
+    assert pairs.NearBlocks(stored, RADIUS).placed.schema["vec"].dataType.simpleString() == "array<float>"
+    for job in (clustering.dbscan, clustering.neighbour_pairs):
+        assert sorted(map(tuple, job(stored).collect())) == sorted(map(tuple, job(unit).collect()))
+
+
+def test_each_vector_is_sent_to_few_tasks_and_none_gets_a_burst_whole(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ROW_VECTORS", 8)
+    ids, x = _vectors(2500)
+    blocks = pairs.NearBlocks(_table(spark, ids, x), RADIUS)
+    held = [r.n for r in blocks.sent.groupBy("u1").agg(F.sum("n").alias("n")).collect()]
+    assert sum(held) == (blocks.p + 1) * len(ids) and max(held) < 0.4 * len(ids)
+
+
+@pytest.mark.parametrize("p", pairs.PRIMES[:3])
+def test_lines_compare_each_pair_of_groups_once(p):
+    met = np.zeros((p * p, p * p), int)
+    for line in range(p * (p + 1)):
+        slope, at = divmod(line, p)
+        groups = np.array([g for g in range(p * p) if (g // p == at if slope == p else g % p == (at + slope * (g // p)) % p)])
+        for a, b, same in pairs._tiles(line, groups, p):
+            met[groups[a.start], groups[b.start]] += 1
+            assert same == (a == b)
+    assert (met + np.triu(met.T, 1) + np.tril(met.T, -1) == 1).all()
