@@ -91,6 +91,12 @@ def test_noise_can_be_split_photo_by_photo(spark):
     assert all(r.n == 1 for r in apart.groupBy("name").agg(F.countDistinct("side").alias("n")).collect())
 
 
+def test_names_of_the_validation_side_come_from_counts(spark):
+    counts = spark.createDataFrame([("a", 0, 3), ("b", 1, 1), ("c", 1, 1), ("d", -1, 5)], "name string, cluster int, n bigint")
+    assert {r.name for r in splits.validation_names(counts, 0.2).collect()} == {"b", "c"}
+    assert {r.name for r in splits.validation_names(counts, 0.3).collect()} == {"b", "c", "a"}
+
+
 def test_pairs_among_vectors_of_very_different_length(spark):
     """One long vector makes the rounding of all others coarse; no pair may be lost or invented."""
     ids, x = _vectors(40)
