@@ -108,6 +108,19 @@ def test_evaluation_views_are_ordered_batches(spark, small_dir):
         assert all(sides[name, i] == view for name, i, _ in own)
 
 
+def test_inputs_of_several_crops_equal_a_plain_resize():
+    rng = np.random.default_rng(6)
+    crops = [rng.integers(0, 256, (h, w, 3), np.uint8) for h, w in ((1, 1), (5, 90), (70, 3), (64, 64))]
+    found = pictures.model_inputs(crops, 48)
+    assert found.shape == (4, 3, 48, 48) and found.dtype == np.float32
+    for crop, tensor in zip(crops, found):
+        rows, columns = (np.clip((np.arange(48) + 0.5) * n / 48 - 0.5, 0, n - 1) for n in crop.shape[:2])
+        for c in range(3):
+            wide = np.array([np.interp(columns, np.arange(crop.shape[1]), line) for line in crop[:, :, c]])
+            want = np.array([np.interp(rows, np.arange(crop.shape[0]), column) for column in wide.T]).T / 127.5 - 1
+            assert np.abs(tensor[c] - want).max() < 1e-6
+
+
 def test_crop_scores(spark, small_dir):
     rows = {(r.photo_id, r.box_idx): r for r in inputs.crop_scores_by_model(spark, small_dir).collect()}
     stored = {r.photo_id: r.content for r in read_table(spark, small_dir, "photo_files").collect()}
